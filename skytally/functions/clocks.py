@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+def epoch_start() -> Column:
+    """1970-01-01 00:00:00 as a zone-less instant."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def valid_clock(clock: Column) -> Column:
@@ -75,7 +78,7 @@ def epoch_minute(ts: Column) -> Column:
 
 def minute_instant(minute: Column) -> Column:
     """The zone-less instant at the start of an epoch minute."""
-    return F.timestamp_add("MINUTE", minute, EPOCH)
+    return F.timestamp_add("MINUTE", minute, epoch_start())
 
 
 def minute_label(minute: Column) -> Column:
