@@ -60,8 +60,12 @@ def python_minute(instant: dt.datetime) -> int:
 
 def route_records(flights: DataFrame) -> DataFrame:
     """Route attributes of prepared flights, keeping the flight key for numbering."""
-    return flights.select(
-        *FLIGHT_KEY,
+    return flights.select(*route_record_columns())
+
+
+def route_record_columns() -> list[Column]:
+    return [
+        *[F.col(c) for c in FLIGHT_KEY],
         F.col("TAIL_NUM").alias("tail_number"),
         F.col("OP_CARRIER_FL_NUM").alias("flight_number"),
         F.col("ORIGIN_LATITUDE").alias("origin_lat"),
@@ -78,7 +82,7 @@ def route_records(flights: DataFrame) -> DataFrame:
         F.col("DISTANCE").alias("distance_in_miles"),
         F.col("WHEELS_OFF_UTC_DATETIME").alias("wheels_off_utc_datetime"),
         F.col("WHEELS_ON_UTC_DATETIME").alias("wheels_on_utc_datetime"),
-    )
+    ]
 
 
 def route_order(extra_first: tuple[str, ...] = ()) -> list[Column]:
@@ -88,8 +92,12 @@ def route_order(extra_first: tuple[str, ...] = ()) -> list[Column]:
 
 
 def number_routes(routes: DataFrame, group_cols: tuple[str, ...] = ()) -> DataFrame:
-    """Give routes dense ``flight_id`` values 1..N in flight-key order."""
-    ided = with_dense_ids(routes, route_order(), "flight_id", group_cols=group_cols)
+    """Give routes dense ``flight_id`` values 1..N in flight-key order.
+
+    With ``group_cols`` the numbering restarts for each group (the first
+    column identifies the group; the others travel along).
+    """
+    ided = with_dense_ids(routes, route_order(), "flight_id", group_cols=group_cols[:1])
     return ided.select(*group_cols, *ROUTE_COLUMNS)
 
 
