@@ -175,12 +175,12 @@ def delay_report(flights: DataFrame, target: ReportTarget) -> DataFrame:
     return rank_by_total_delay(delay_stats(flights, target.key(), target.column), target.column)
 
 
-def delay_reports(flights: DataFrame, targets: Sequence[ReportTarget]) -> DataFrame:
-    """Every target's report from one scan, as (target_name, group_key, statistics).
+def delay_report_groups(flights: DataFrame, targets: Sequence[ReportTarget]) -> DataFrame:
+    """Every valid target's groups from one scan: (target_order, target_name, group_key, statistics).
 
     Each flight is expanded into one row per target with its key as text; the
     expansion and the partial aggregation run in the same stage, so only
-    partial sums per group cross the shuffle.
+    partial sums per group cross the shuffle. Works on streaming input too.
     """
     targets, rejected = split_valid_targets(targets, flights.columns)
     for t, why in rejected:
@@ -199,12 +199,21 @@ def delay_reports(flights: DataFrame, targets: Sequence[ReportTarget]) -> DataFr
         ]
     )
     expanded = base.select(F.inline(pairs), *[F.col(k) for k in measures])
-    stats = expanded.groupBy("target_order", "target_name", "group_key").agg(*_statistics())
-    return stats.orderBy("target_order", F.desc("SUM_OF_ALL_DELAYS"), F.asc_nulls_first("group_key")).drop(
+    return expanded.groupBy("target_order", "target_name", "group_key").agg(*_statistics())
+
+
+def order_reports(groups: DataFrame) -> DataFrame:
+    """Targets in configuration order, each by total delay descending, then key."""
+    return groups.orderBy("target_order", F.desc("SUM_OF_ALL_DELAYS"), F.asc_nulls_first("group_key")).drop(
         "target_order"
     )
 
 
+def delay_reports(flights: DataFrame, targets: Sequence[ReportTarget]) -> DataFrame:
+    """Every target's report from one scan, as (target_name, group_key, statistics)."""
+    return order_reports(delay_report_groups(flights, targets))
+
+
 def report_group_counts(reports: DataFrame, targets: Sequence[ReportTarget]) -> DataFrame:
     """Number of groups in each target's report, a null group included."""
     counts = reports.groupBy("target_name").agg(F.count(F.lit(1)).cast("long").alias("groups"))
