@@ -58,22 +58,21 @@ def to_utc(local: Column, offset: Column, offset_format: str = "decimal_hours")
 
 
 def epoch_seconds(ts: Column) -> Column:
-    """Whole seconds since 1970-01-01 00:00:00 of a zone-less instant."""
-    return (
-        F.unix_date(ts.cast("date")).cast("long") * 86400
-        + F.hour(ts).cast("long") * 3600
-        + F.minute(ts).cast("long") * 60
-        + F.second(ts).cast("long")
-    )
+    """Whole seconds since 1970-01-01 00:00:00 of a zone-less instant.
+
+    The difference of two zone-less instants is an interval that does not
+    depend on the session time zone; read as seconds it is the epoch second.
+    The instant appears once in the expression, which keeps plans small when
+    the instant is itself a computed column.
+    """
+    return (ts - epoch_start()).cast("interval second").cast("long")
 
 
 def epoch_minute(ts: Column) -> Column:
     """Epoch seconds divided by 60, rounded half to even, as a long."""
-    s = epoch_seconds(ts)
-    q = F.floor(s / 60).cast("long")
-    r = s - q * 60
-    round_up = (r > 30) | ((r == 30) & (F.pmod(q, F.lit(2)) == 1))
-    return (q + F.when(round_up, 1).otherwise(0)).cast("long")
+    # Whole seconds divided by 60 are exact in a double, and bround rounds
+    # half to even on their exact decimal value.
+    return F.bround(epoch_seconds(ts) / 60.0).cast("long")
 
 
 def minute_instant(minute: Column) -> Column:

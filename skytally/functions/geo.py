@@ -92,6 +92,55 @@ def arc_point(
     )
 
 
+def with_arc_point(
+    df: DataFrame,
+    fraction: Column,
+    lat1: str,
+    lon1: str,
+    lat2: str,
+    lon2: str,
+    lat_out: str = "latitude",
+    lon_out: str = "longitude",
+    prefix: str = "_gc_",
+) -> DataFrame:
+    """Add the point at ``fraction`` along the arc as two columns, in stages.
+
+    Same values as :func:`arc_point`. The interpolation weights and the
+    Cartesian point are separate projections, so each sine is evaluated once
+    per row rather than once per use.
+    """
+    d = F.col(f"{prefix}d")
+    sd = F.sin(d)
+    staged = df.withColumn(f"{prefix}f", fraction)
+    f = F.col(f"{prefix}f")
+    staged = staged.withColumns({f"{prefix}a": F.sin((1 - f) * d) / sd, f"{prefix}b": F.sin(f * d) / sd})
+    a, b = F.col(f"{prefix}a"), F.col(f"{prefix}b")
+    staged = staged.withColumns(
+        {
+            f"{prefix}x": a * F.col(f"{prefix}x1") + b * F.col(f"{prefix}x2"),
+            f"{prefix}y": a * F.col(f"{prefix}y1") + b * F.col(f"{prefix}y2"),
+            f"{prefix}z": a * F.col(f"{prefix}z1") + b * F.col(f"{prefix}z2"),
+        }
+    )
+    x, y, z = F.col(f"{prefix}x"), F.col(f"{prefix}y"), F.col(f"{prefix}z")
+    lat = F.degrees(F.atan2(z, F.sqrt(x * x + y * y)))
+    lon = F.degrees(F.atan2(y, x))
+    same = d < _ANGLE_EPS
+    antipodal = d > F.lit(3.141592653589793 - _ANGLE_EPS)
+    at_origin = same | (f == 0)
+    at_dest = ~same & (f == 1)
+
+    def pick(origin: Column, dest: Column, mid: Column) -> Column:
+        return (
+            F.when(at_origin, origin)
+            .when(at_dest, dest)
+            .when(antipodal, F.lit(None).cast("double"))
+            .otherwise(mid)
+        )
+
+    return staged.withColumns({lat_out: pick(F.col(lat1), F.col(lat2), lat), lon_out: pick(F.col(lon1), F.col(lon2), lon)})
+
+
 def in_box(lat: Column, lon: Column, north, south, east, west) -> Column:
     """Point in a latitude/longitude box, edges included; west > east matches nothing."""
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.clocks import epoch_minute, minute_date, minute_label, time_parts
-from skytally.functions.geo import arc_point, with_arc_terms
+from skytally.functions.geo import with_arc_point, with_arc_terms
 from skytally.operators.ids import with_dense_ids
 from skytally.operators.prepare import airborne_minutes, in_window
 
@@ -158,14 +158,8 @@ def expand_positions(
     terms = with_arc_terms(bounded, "origin_lat", "origin_lon", "destination_lat", "destination_lon")
     exploded = terms.withColumn("minute", F.explode(F.sequence(F.col("_lo"), F.col("_hi"))))
     fraction = (F.col("minute") - F.col("_t0")) / F.col("airtime_in_minutes")
-    lat, lon = arc_point(fraction, "origin_lat", "origin_lon", "destination_lat", "destination_lon")
-    return exploded.select(
-        F.col("minute").cast("long").alias("minute"),
-        "flight_id",
-        lon.alias("longitude"),
-        lat.alias("latitude"),
-        *keep,
-    )
+    placed = with_arc_point(exploded, fraction, "origin_lat", "origin_lon", "destination_lat", "destination_lon")
+    return placed.select(F.col("minute").cast("long").alias("minute"), "flight_id", "longitude", "latitude", *keep)
 
 
 def window_positions(routes: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
@@ -234,8 +228,8 @@ def route_paths(routes: DataFrame) -> DataFrame:
     terms = with_arc_terms(routes.where(n >= 2), "origin_lat", "origin_lon", "destination_lat", "destination_lon")
     exploded = terms.withColumn("point_index", F.explode(F.sequence(F.lit(0), (n - 1).cast("int"))))
     fraction = F.col("point_index") / (n - 1)
-    lat, lon = arc_point(fraction, "origin_lat", "origin_lon", "destination_lat", "destination_lon")
-    return exploded.select("flight_id", F.col("point_index").cast("int"), lat.alias("latitude"), lon.alias("longitude"))
+    placed = with_arc_point(exploded, fraction, "origin_lat", "origin_lon", "destination_lat", "destination_lon")
+    return placed.select("flight_id", F.col("point_index").cast("int"), "latitude", "longitude")
 
 
 def route_endpoints(routes: DataFrame) -> DataFrame:
