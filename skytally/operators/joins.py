@@ -19,3 +19,17 @@ def sized_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> D
     """
     n = dim.limit(max_rows + 1).count()
     return F.broadcast(dim) if n <= max_rows else dim
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over at least as many partitions as the cluster has cores.
+
+    A small input read from one file arrives as a single partition, which
+    leaves CPU-heavy per-row work (parsing, key expansion) to one task. Such
+    an input is redistributed round-robin; an input that already has enough
+    partitions, as any large scan does, is left alone and costs no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
