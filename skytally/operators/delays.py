@@ -76,6 +76,10 @@ BY_CARRIER_ROUTE = ReportTarget(
     "Delay minutes per carrier and airport pair",
 )
 
+# Further groupings of the same statistics: per operating carrier and per weekday.
+BY_CARRIER = ReportTarget("by_carrier", "OP_UNIQUE_CARRIER", description="Delay minutes per operating carrier")
+BY_DAY_OF_WEEK = ReportTarget("by_day_of_week", "DAY_OF_WEEK", description="Delay minutes per weekday, Monday = 1")
+
 PRESETS: tuple[ReportTarget, ...] = (
     BY_TAIL, BY_DEST_STATE, BY_DEST_CITY, BY_DEST_AIRPORT, BY_ORIGIN_STATE, BY_ORIGIN_CITY,
     BY_ORIGIN_AIRPORT, BY_STATE_ROUTE, BY_CITY_ROUTE, BY_AIRPORT_ROUTE, BY_MONTH, BY_CARRIER_ROUTE,

@@ -73,6 +73,16 @@ def delay_by_carrier_route(spark: SparkSession, folder: str) -> DataFrame:
     return _report(spark, folder, D.BY_CARRIER_ROUTE)
 
 
+def delay_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
+    """Delay cause statistics per operating carrier."""
+    return _report(spark, folder, D.BY_CARRIER)
+
+
+def delay_by_day_of_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Delay cause statistics per weekday (Monday = 1)."""
+    return _report(spark, folder, D.BY_DAY_OF_WEEK)
+
+
 def delay_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Every report of the stored report-target table, from one scan of the flights."""
     targets = D.targets_from_table(read_report_targets(spark, folder))
@@ -158,6 +168,9 @@ DELAY_BY_CARRIER_ROUTE_SQL = _report_sql(
     "concat_ws(' | ', concat_ws(' | ', OP_UNIQUE_CARRIER, ORIGIN), DEST)", "CARRIER_ROUTE"
 )
 
+DELAY_BY_CARRIER_SQL = _report_sql("OP_UNIQUE_CARRIER", "OP_UNIQUE_CARRIER")
+DELAY_BY_DAY_OF_WEEK_SQL = _report_sql("DAY_OF_WEEK", "DAY_OF_WEEK")
+
 TOP_DELAY_ROUTES_SQL = (
     "SELECT CAST(row_number() OVER (ORDER BY SUM_OF_ALL_DELAYS DESC, ROUTE_BETWEEN_AIRPORTS ASC NULLS FIRST) AS INTEGER)"
     f" AS rank, *\nFROM ({DELAY_BY_AIRPORT_ROUTE_SQL}) r\nORDER BY rank LIMIT 10"

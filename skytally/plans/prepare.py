@@ -50,6 +50,13 @@ def airport_reference_problems(spark: SparkSession, folder: str) -> DataFrame:
     return PR.airport_reference_problems(read_flights(spark, folder), read_airports(spark, folder))
 
 
+def aircraft_daily_legs(spark: SparkSession, folder: str) -> DataFrame:
+    """Legs of each aircraft per UTC day, in order, with ground time between them."""
+    from skytally.operators.aircraft import aircraft_daily_legs as legs
+
+    return legs(prepared(spark, folder))
+
+
 def prepare_job(
     flights: DataFrame,
     airports: DataFrame,
@@ -176,3 +183,18 @@ UNION ALL SELECT airport_seq_id, 'repeated', origin_flights, dest_flights FROM j
 UNION ALL SELECT airport_seq_id, 'no_coordinates', origin_flights, dest_flights FROM j WHERE nc > 0
 UNION ALL SELECT airport_seq_id, 'no_offset', origin_flights, dest_flights FROM j WHERE no > 0
 """
+
+AIRCRAFT_DAILY_LEGS_SQL = f"""
+SELECT tail_number, utc_date,
+  CAST(row_number() OVER w AS INTEGER) AS leg, carrier, flight_number, origin, destination,
+  wheels_off_utc_datetime, wheels_on_utc_datetime,
+  CAST((epoch(wheels_off_utc_datetime) - epoch(lag(wheels_on_utc_datetime) OVER w)) / 60.0 AS DOUBLE) AS ground_minutes
+FROM (
+  SELECT TAIL_NUM AS tail_number, CAST(WHEELS_OFF_UTC_DATETIME AS DATE) AS utc_date, OP_UNIQUE_CARRIER AS carrier,
+    OP_CARRIER_FL_NUM AS flight_number, ORIGIN AS origin, DEST AS destination,
+    WHEELS_OFF_UTC_DATETIME AS wheels_off_utc_datetime, WHEELS_ON_UTC_DATETIME AS wheels_on_utc_datetime
+  FROM ({PREPARE_FLIGHTS_SQL}) p WHERE TAIL_NUM IS NOT NULL AND WHEELS_OFF_UTC_DATETIME IS NOT NULL
+) l
+WINDOW w AS (PARTITION BY tail_number, utc_date ORDER BY wheels_off_utc_datetime, wheels_on_utc_datetime NULLS FIRST,
+  carrier NULLS FIRST, flight_number NULLS FIRST, origin NULLS FIRST, destination NULLS FIRST)
+"""

@@ -19,6 +19,8 @@ REPORTS = [
     (P.delay_by_airport_route, P.DELAY_BY_AIRPORT_ROUTE_SQL),
     (P.delay_by_month, P.DELAY_BY_MONTH_SQL),
     (P.delay_by_carrier_route, P.DELAY_BY_CARRIER_ROUTE_SQL),
+    (P.delay_by_carrier, P.DELAY_BY_CARRIER_SQL),
+    (P.delay_by_day_of_week, P.DELAY_BY_DAY_OF_WEEK_SQL),
 ]
 
 
