@@ -46,11 +46,6 @@ ROUTE_EXPORT_COLUMNS: tuple[str, ...] = ROUTE_COLUMNS + ("flight_code", "wheels_
 FLIGHT_KEY: tuple[str, ...] = ("FL_DATE", "OP_UNIQUE_CARRIER", "OP_CARRIER_FL_NUM", "ORIGIN", "DEST", "CRS_DEP_TIME")
 
 
-def minute_of(instant: dt.datetime) -> Column:
-    """Epoch minute (half to even) of a fixed instant."""
-    return epoch_minute(F.lit(instant).cast("timestamp_ntz"))
-
-
 def python_minute(instant: dt.datetime) -> int:
     """Epoch minute (half to even) of a fixed instant, computed on the driver."""
     s = int((instant - dt.datetime(1970, 1, 1)).total_seconds())

@@ -95,8 +95,6 @@ def test_one_group_statistics(spark):
 
 
 def test_percentiles_within_rank_error(spark, sf001):
-    import duckdb  # noqa: F401
-
     got = {r["route"]: r for r in P.approx_delay_percentiles_by_route(spark, sf001).collect()}
     exact = duck(
         sf001,
