@@ -92,8 +92,8 @@ def delay_reports(spark: SparkSession, folder: str) -> DataFrame:
 def report_group_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Number of groups in each configured report, a null group counted once."""
     targets = D.targets_from_table(read_report_targets(spark, folder))
-    reports = D.delay_reports(read_flights(spark, folder), targets)
-    return D.report_group_counts(reports, targets)
+    groups = D.delay_report_groups(read_flights(spark, folder), targets)
+    return D.report_group_counts(groups, targets)
 
 
 def top_delay_routes(spark: SparkSession, folder: str) -> DataFrame:
