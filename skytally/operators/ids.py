@@ -38,14 +38,18 @@ def with_dense_ids(
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     groups = [F.col(g) for g in group_cols]
     keys = [*groups, *order]
+    # The range bounds are sampled in one job and the rows moved in another;
+    # keeping the input cached between them computes it once.
+    source = df.persist()
     tagged = (
-        df.repartitionByRange(n, *keys)
+        source.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_mid", _POS_BITS))
         .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1)))
         .checkpoint(eager=True)
     )
+    source.unpersist()
     sizes = tagged.groupBy("_part", *group_cols).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")
     )
