@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.delays import cause_total, composite_key, delay_category, delay_status, filled_cause
-from skytally.operators.joins import spread
 from skytally.schema import CAUSES, REPORT_MEASURES, report_measure_columns
 
 
@@ -197,8 +196,6 @@ def delay_report_groups(flights: DataFrame, targets: Sequence[ReportTarget]) ->
         *[t.key().cast("string").alias(f"_k{i}") for i, t in enumerate(targets)],
         *[v.alias(k) for k, v in measures.items()],
     )
-    if not flights.isStreaming:
-        base = spread(base)
     pairs = F.array(
         *[
             F.struct(F.lit(i).alias("target_order"), F.lit(t.name).alias("target_name"), F.col(f"_k{i}").alias("group_key"))
