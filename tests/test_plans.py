@@ -42,3 +42,23 @@ def test_trajectory_and_airspace_plans_stay_in_the_jvm(spark, odd):
 
 def test_feed_parsing_stays_in_the_jvm(spark, odd):
     _no_python(_plan(FP.parse_flight_feed(spark, odd)))
+
+
+def test_broadcast_only_below_the_size_limit(spark):
+    from skytally.operators.joins import sized_broadcast
+
+    dim = spark.range(0, 50).withColumnRenamed("id", "k")
+    small = sized_broadcast(dim, max_rows=100)
+    large = sized_broadcast(dim, max_rows=10)
+    assert "ResolvedHint" in small._jdf.queryExecution().analyzed().toString()
+    assert "ResolvedHint" not in large._jdf.queryExecution().analyzed().toString()
+
+
+def test_spread_leaves_partitioned_input_alone(spark):
+    from skytally.operators.joins import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    many = spark.range(0, 1000, numPartitions=cores * 2)
+    assert spread(many) is many
+    one = spark.range(0, 1000, numPartitions=1)
+    assert spread(one).rdd.getNumPartitions() == cores
