@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skytally.operators import airspace as A
 from skytally.operators.trajectories import python_minute
-from skytally.plans.prepare import DAY_END, DAY_START, prepared
+from skytally.plans.prepare import DAY_END, DAY_START, PREPARE_FLIGHTS_SQL, prepared
 from skytally.plans.trajectories import (
+    _ARC_SQL,
     ROUTES_SQL,
     VIEW_END,
     VIEW_INSTANT,
@@ -105,3 +106,46 @@ FROM (SELECT minute, CAST(count(*) AS BIGINT) AS aircraft FROM ({WINDOW_POSITION
       WHERE latitude BETWEEN 23 AND 50 AND longitude BETWEEN -127 AND -65 GROUP BY minute) c
 ORDER BY rank LIMIT 10
 """
+
+_VIEW_ROUTES_SQL = f"""
+SELECT v.view_name, v.north, v.south, v.east, v.west, v.tag, v.window_start, v.window_end,
+  CAST(row_number() OVER (PARTITION BY v.view_name ORDER BY FL_DATE NULLS FIRST, OP_UNIQUE_CARRIER NULLS FIRST,
+    OP_CARRIER_FL_NUM NULLS FIRST, ORIGIN NULLS FIRST, DEST NULLS FIRST, CRS_DEP_TIME NULLS FIRST, TAIL_NUM NULLS FIRST,
+    OP_CARRIER_FL_NUM NULLS FIRST, ORIGIN_LATITUDE NULLS FIRST, ORIGIN_LONGITUDE NULLS FIRST, DEST_LATITUDE NULLS FIRST,
+    DEST_LONGITUDE NULLS FIRST, ORIGIN NULLS FIRST, DEST NULLS FIRST, ORIGIN_CITY_NAME NULLS FIRST, DEST_CITY_NAME NULLS FIRST,
+    ORIGIN_STATE_NM NULLS FIRST, DEST_STATE_NM NULLS FIRST, n NULLS FIRST, DISTANCE NULLS FIRST,
+    WHEELS_OFF_UTC_DATETIME NULLS FIRST, WHEELS_ON_UTC_DATETIME NULLS FIRST) AS BIGINT) AS flight_id,
+  TAIL_NUM AS tail_number, ORIGIN_LATITUDE AS origin_lat, ORIGIN_LONGITUDE AS origin_lon,
+  DEST_LATITUDE AS destination_lat, DEST_LONGITUDE AS destination_lon, ORIGIN AS origin_airport, DEST AS destination_airport,
+  ORIGIN_CITY_NAME AS origin_city, DEST_CITY_NAME AS destination_city, ORIGIN_STATE_NM AS origin_state, DEST_STATE_NM AS destination_state,
+  n AS airtime_in_minutes, t0
+FROM (
+  SELECT *, CAST(round_even(epoch(WHEELS_ON_UTC_DATETIME) / 60.0, 0) AS BIGINT) - CAST(round_even(epoch(WHEELS_OFF_UTC_DATETIME) / 60.0, 0) AS BIGINT) AS n,
+    CAST(round_even(epoch(WHEELS_OFF_UTC_DATETIME) / 60.0, 0) AS BIGINT) AS t0
+  FROM ({PREPARE_FLIGHTS_SQL}) p WHERE WHEELS_OFF_UTC_DATETIME IS NOT NULL AND WHEELS_ON_UTC_DATETIME IS NOT NULL
+) f
+JOIN airspace_views v ON f.WHEELS_ON_UTC_DATETIME >= v.window_start AND f.WHEELS_OFF_UTC_DATETIME <= v.window_end
+WHERE f.n >= 10 AND v.tag IN ('AIRPORT', 'CITY', 'STATE', 'TAIL_NUMBER')
+"""
+
+_VIEW_MINUTES_SQL = f"""
+SELECT r.*, m.minute, CAST(m.minute - t0 AS DOUBLE) / airtime_in_minutes AS f
+FROM ({_VIEW_ROUTES_SQL}) r,
+  LATERAL (SELECT unnest(range(greatest(t0, CAST(round_even(epoch(window_start) / 60.0, 0) AS BIGINT)),
+                               least(t0 + airtime_in_minutes, CAST(round_even(epoch(window_end) / 60.0, 0) AS BIGINT)) + 1)) AS minute) m
+"""
+
+AIRSPACE_VIEW_TRAFFIC_SQL = f"""
+SELECT view_name, minute, flight_id, longitude, latitude,
+  CASE WHEN oi AND di THEN 'Inside' WHEN di THEN 'Incoming' WHEN oi THEN 'Outgoing' ELSE 'Passing' END AS traffic_class,
+  CASE tag WHEN 'AIRPORT' THEN origin_airport || '->' || destination_airport
+           WHEN 'CITY' THEN origin_city || '->' || destination_city
+           WHEN 'STATE' THEN origin_state || '->' || destination_state
+           ELSE tail_number END AS tag
+FROM (
+  SELECT *, coalesce(origin_lat BETWEEN south AND north AND origin_lon BETWEEN west AND east, false) AS oi,
+    coalesce(destination_lat BETWEEN south AND north AND destination_lon BETWEEN west AND east, false) AS di
+  FROM ({_ARC_SQL.format(src=_VIEW_MINUTES_SQL)}) a
+) x
+WHERE latitude BETWEEN south AND north AND longitude BETWEEN west AND east
+"""

@@ -15,6 +15,7 @@ CASES = [
     (P.traffic_class_counts, P.TRAFFIC_CLASS_COUNTS_SQL),
     (P.region_occupancy_by_minute, P.REGION_OCCUPANCY_BY_MINUTE_SQL),
     (P.busiest_region_minutes, P.BUSIEST_REGION_MINUTES_SQL),
+    (P.airspace_view_traffic, P.AIRSPACE_VIEW_TRAFFIC_SQL),
 ]
 
 
