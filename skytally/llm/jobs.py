@@ -7,11 +7,21 @@ spans; the jobs add checksums where a result has to be compared cheaply.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skytally.llm import quality_model
+from skytally.llm.chunk_dedup import remove_repeated_passages
+from skytally.llm.exact_dedup import deduplicate
+from skytally.llm.html_text import extract_text
 from skytally.llm.mixing import mix_sources
+from skytally.llm.near_dedup import group_near_duplicates
+from skytally.llm.packing import pack_documents
 from skytally.llm.quality_rules import score_documents, trusted_sample
 from skytally.llm.secret_scan import scan_secrets
+from skytally.llm.sharding import shard_documents
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,3 +42,63 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 def source_mixing(spark: SparkSession, folder: str) -> DataFrame:
     """Mix all sources by the weights 5, 2 and 1 in turn, to as many words as there are."""
     return mix_sources(_table(spark, folder, "documents"))
+
+
+def page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The visible text of every web page."""
+    return extract_text(_table(spark, folder, "pages"))
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Which row stays for every document, of all that equal it but for white space."""
+    found = deduplicate(_table(spark, folder, "documents"))
+    digest = F.lower(F.hex("digest")).alias("text_sha256")
+    return found.select("doc_id", "keep_id", "group_size", "kept", digest)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn quality from labelled documents and score all of them."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    model = quality_model.fit(documents, _table(spark, folder, "labels"))
+    score = F.col("quality_score")
+    return quality_model.score_quality(documents, model).select(
+        "doc_id",
+        quality_model.held_out().alias("held_out"),
+        score.alias("score"),
+        (score >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that stand elsewhere."""
+    return remove_repeated_passages(_table(spark, folder, "documents"))
+
+
+def corpus_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Put all documents into 24 shards of nearly equal bytes."""
+    return shard_documents(_table(spark, folder, "documents")).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def default_tokenizer() -> str:
+    """The byte-level BPE tokenizer in the folder that TOKENIZER_DIR names, as JSON text."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into sequences of 2,048 tokens."""
+    return pack_documents(_table(spark, folder, "documents"), default_tokenizer())
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    found = group_near_duplicates(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_shingles", "component_id", "kept")

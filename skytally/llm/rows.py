@@ -33,6 +33,16 @@ def bound(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.select("*", F.explode(F.array(value)).alias(name))
 
 
+def only(documents: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows of ``documents`` that ``keys`` (``doc_id``, ``text_hash``) names, each once, with all columns."""
+    named = documents.select(
+        F.struct("*").alias("document"), F.col("doc_id").alias("id"), F.xxhash64(whole_text()).alias("hash")
+    )
+    same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash"))
+    kept = named.join(keys.select("doc_id", "text_hash"), same, "left_semi")
+    return kept.dropDuplicates(["id", "hash"]).select("document.*")
+
+
 def _file_system(spark: SparkSession, folder: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
