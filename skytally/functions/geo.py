@@ -14,16 +14,14 @@ from pyspark.sql import functions as F
 
 # Central angles below this are treated as identical endpoints, and angles
 # within it of pi as antipodal ones.
-_ANGLE_EPS = 1e-12
+_ANGLE_EPS = 1e-9
 
 
-def central_angle(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """Haversine central angle in radians between two points given in degrees."""
-    p1, p2 = F.radians(lat1), F.radians(lat2)
-    dp = p2 - p1
-    dl = F.radians(lon2) - F.radians(lon1)
-    h = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
-    return 2 * F.asin(F.least(F.lit(1.0), F.sqrt(h)))
+def central_angle(p: tuple[Column, Column, Column], q: tuple[Column, Column, Column]) -> Column:
+    """Angle in radians between two unit vectors, exact for near and for opposite points alike."""
+    (x1, y1, z1), (x2, y2, z2) = p, q
+    cross = (y1 * z2 - z1 * y2, z1 * x2 - x1 * z2, x1 * y2 - y1 * x2)
+    return F.atan2(F.sqrt(sum(c * c for c in cross)), x1 * x2 + y1 * y2 + z1 * z2)
 
 
 def with_arc_terms(
@@ -34,10 +32,10 @@ def with_arc_terms(
     lon2: str,
     prefix: str = "_gc_",
 ) -> DataFrame:
-    """Add the per-route unit vectors and central angle used by :func:`arc_point`."""
+    """Add the per-route unit vectors and central angle used by :func:`with_arc_point`."""
     p1, l1 = F.radians(F.col(lat1)), F.radians(F.col(lon1))
     p2, l2 = F.radians(F.col(lat2)), F.radians(F.col(lon2))
-    return df.withColumns(
+    vectors = df.withColumns(
         {
             f"{prefix}x1": F.cos(p1) * F.cos(l1),
             f"{prefix}y1": F.cos(p1) * F.sin(l1),
@@ -45,51 +43,10 @@ def with_arc_terms(
             f"{prefix}x2": F.cos(p2) * F.cos(l2),
             f"{prefix}y2": F.cos(p2) * F.sin(l2),
             f"{prefix}z2": F.sin(p2),
-            f"{prefix}d": central_angle(F.col(lat1), F.col(lon1), F.col(lat2), F.col(lon2)),
         }
     )
-
-
-def arc_point(
-    fraction: Column,
-    lat1: str,
-    lon1: str,
-    lat2: str,
-    lon2: str,
-    prefix: str = "_gc_",
-) -> tuple[Column, Column]:
-    """Latitude and longitude in degrees at ``fraction`` along the shorter arc.
-
-    Needs the columns added by :func:`with_arc_terms`. Fraction 0 and 1 return
-    the endpoints exactly, identical endpoints give the origin at every
-    fraction, and antipodal endpoints, which have no unique arc, give null.
-    """
-    d = F.col(f"{prefix}d")
-    sd = F.sin(d)
-    a = F.sin((1 - fraction) * d) / sd
-    b = F.sin(fraction * d) / sd
-    x = a * F.col(f"{prefix}x1") + b * F.col(f"{prefix}x2")
-    y = a * F.col(f"{prefix}y1") + b * F.col(f"{prefix}y2")
-    z = a * F.col(f"{prefix}z1") + b * F.col(f"{prefix}z2")
-    lat = F.degrees(F.atan2(z, F.sqrt(x * x + y * y)))
-    lon = F.degrees(F.atan2(y, x))
-    same = d < _ANGLE_EPS
-    antipodal = d > F.lit(3.141592653589793 - _ANGLE_EPS)
-    at_origin = same | (fraction == 0)
-    at_dest = ~same & (fraction == 1)
-
-    def pick(origin: Column, dest: Column, mid: Column) -> Column:
-        return (
-            F.when(at_origin, origin)
-            .when(at_dest, dest)
-            .when(antipodal, F.lit(None).cast("double"))
-            .otherwise(mid)
-        )
-
-    return (
-        pick(F.col(lat1), F.col(lat2), lat),
-        pick(F.col(lon1), F.col(lon2), lon),
-    )
+    start, end = ([F.col(f"{prefix}{axis}{k}") for axis in "xyz"] for k in (1, 2))
+    return vectors.withColumn(f"{prefix}d", central_angle(start, end))
 
 
 def with_arc_point(
@@ -105,12 +62,15 @@ def with_arc_point(
 ) -> DataFrame:
     """Add the point at ``fraction`` along the arc as two columns, in stages.
 
-    Same values as :func:`arc_point`. The interpolation weights and the
-    Cartesian point are separate projections, so each sine is evaluated once
-    per row rather than once per use.
+    Needs the columns added by :func:`with_arc_terms`. Fraction 0 and 1 return
+    the endpoints exactly, identical endpoints give the origin at every
+    fraction, and antipodal endpoints, which have no unique arc, give null.
+
+    The interpolation weights and the Cartesian point are separate projections,
+    so each sine is evaluated once per row rather than once per use.
     """
     d = F.col(f"{prefix}d")
-    sd = F.sin(d)
+    sd = F.nullif(F.sin(d), F.lit(0.0))
     staged = df.withColumn(f"{prefix}f", fraction)
     f = F.col(f"{prefix}f")
     staged = staged.withColumns({f"{prefix}a": F.sin((1 - f) * d) / sd, f"{prefix}b": F.sin(f * d) / sd})

@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from skytally.functions.geo import arc_point, with_arc_terms
+from skytally.functions.geo import with_arc_point, with_arc_terms
 from skytally.operators import trajectories as TR
 from skytally.operators.ids import with_dense_ids
 from skytally.plans import trajectories as P
@@ -32,8 +32,7 @@ def test_matches_brute_force_sql(spark, request, folder, job, sql):
 def _point(spark, lat1, lon1, lat2, lon2, f):
     df = spark.createDataFrame([(lat1, lon1, lat2, lon2, f)], "a double, b double, c double, d double, f double")
     df = with_arc_terms(df, "a", "b", "c", "d")
-    lat, lon = arc_point(F.col("f"), "a", "b", "c", "d")
-    return df.select(lat, lon).first()
+    return with_arc_point(df, F.col("f"), "a", "b", "c", "d").select("latitude", "longitude").first()
 
 
 @pytest.mark.parametrize(
@@ -56,6 +55,16 @@ def test_antipodal_gives_null(spark):
     assert lat is None and lon is None
 
 
+def test_equal_and_opposite_endpoints_anywhere(spark):
+    ends = spark.range(2000).select((F.rand(1) * 178 - 89).alias("a"), (F.rand(2) * 360 - 180).alias("b"))
+    same = with_arc_terms(ends.withColumns({"c": F.col("a"), "d": F.col("b")}), "a", "b", "c", "d")
+    points = with_arc_point(same, F.lit(0.4), "a", "b", "c", "d")
+    assert points.where("latitude = a and longitude = b").count() == 2000
+    away = ends.withColumns({"c": -F.col("a"), "d": F.col("b") + F.when(F.col("b") > 0, -180).otherwise(180)})
+    points = with_arc_point(with_arc_terms(away, "a", "b", "c", "d"), F.lit(0.4), "a", "b", "c", "d")
+    assert points.where("latitude is null and longitude is null").count() == 2000
+
+
 def test_unclipped_route_has_n_plus_one_points(spark):
     routes = spark.createDataFrame(
         [(1, 10, 30.0, -100.0, 40.0, -80.0, dt.datetime(2019, 4, 10, 12, 0))],
@@ -87,7 +96,7 @@ def test_dense_ids_are_ordered_and_gapless(spark):
 def test_frames_cover_every_minute(spark, odd):
     frames = P.minute_frames(spark, odd)
     assert frames.count() == 1441
-    assert frames.where(F.size("positions") == 0).count() >= 0
+    assert frames.agg(F.sum(F.size("positions"))).first()[0] == P.window_positions(spark, odd).count()
 
 
 def test_scale_window_counts_and_exports(spark, odd, workdir):
