@@ -24,6 +24,8 @@ from skytally.llm.rows import stored, whole_text
 
 #: Labelled rows the model learns from, at most; more of them no longer change it much.
 MAX_LABELLED = 10_000
+#: Tasks that gather word vectors from those rows; each sends the driver 4 MB.
+FIT_TASKS = 8
 ROWS = 1 << 14
 SIZE = 64
 POOLED = 2 * SIZE + 3
@@ -65,7 +67,7 @@ def _context_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     pair, n = np.unique(pairs, return_counts=True)
                     word, first = np.unique(pair // ROWS, return_index=True)
                     sums[word] += np.add.reduceat(index[pair % ROWS] * n[:, None], first)
-    yield pd.DataFrame({"sums": [sums.tobytes()]})
+    yield pd.DataFrame({"sums": [sums.astype(np.int32).tobytes()]})
 
 
 def _pooled(text: str, vectors: np.ndarray, rows: _Rows) -> np.ndarray:
@@ -151,11 +153,11 @@ def fit(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLE
     sample = stored(
         texts.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id"))
         .select("doc_id", "text", "quality")
-        .repartition(8, "doc_id")
     )
     sums = np.zeros((ROWS, SIZE))
-    for part in sample.select("text").mapInPandas(_context_sums, "sums binary").collect():  # 8 rows
-        sums += np.frombuffer(part["sums"], dtype=np.int64).reshape(ROWS, SIZE)
+    tasks = sample.select("text").coalesce(FIT_TASKS)
+    for part in tasks.mapInPandas(_context_sums, "sums binary").toPandas()["sums"]:
+        sums += np.frombuffer(part, dtype=np.int32).reshape(ROWS, SIZE)
     vectors = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)
 
     def pool(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
