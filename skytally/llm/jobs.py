@@ -88,8 +88,8 @@ def corpus_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def default_tokenizer() -> str:
-    """The byte-level BPE tokenizer in the folder that TOKENIZER_DIR names, as JSON text."""
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+    """The ranks of the byte-level BPE tokenizer in the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), encoding="utf-8") as file:
         return file.read()
 
 

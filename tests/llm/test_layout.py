@@ -8,6 +8,7 @@ import numpy as np
 import corpus_pipeline
 from skytally.llm import quality_model
 from skytally.llm.html_text import extract_text, visible_text
+from skytally.llm.jobs import default_tokenizer
 from skytally.llm.packing import first_fit_decreasing, pack_documents
 from skytally.llm.sharding import shard_documents
 from tests.llm.conftest import prose
@@ -69,6 +70,7 @@ def test_first_fit_decreasing_matches_a_plain_search():
 
 
 def test_packed_ids_are_whole(spark, odd_documents, no_documents, odd_rows, tokenizer):
+    """The ids are those of the same vocabulary in another library."""
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_str(tokenizer)
@@ -81,7 +83,7 @@ def test_packed_ids_are_whole(spark, odd_documents, no_documents, odd_rows, toke
         for at in range(0, len(ids), 64):
             want[doc_id, at, zlib.crc32(ids[at : at + 64].tobytes())] += 1
     documents = spark.createDataFrame(rows, odd_documents.schema)
-    got, used = pack_documents(documents, tokenizer, sequence=64, group_pieces=200).collect(), defaultdict(list)
+    got, used = pack_documents(documents, default_tokenizer(), sequence=64, group_pieces=200).collect(), defaultdict(list)
     for r in got:
         want[r["doc_id"], r["start"], r["ids_crc32"]] -= 1
         used[r["sequence_id"]].append((r["offset"], r["offset"] + r["length"]))
@@ -90,7 +92,7 @@ def test_packed_ids_are_whole(spark, odd_documents, no_documents, odd_rows, toke
         spans.sort()
         assert spans[0][0] == 0 and spans[-1][1] <= 64 and all(a[1] == b[0] for a, b in zip(spans, spans[1:]))
     assert sum(r["length"] for r in got) > 0.97 * 64 * len(used)
-    assert pack_documents(no_documents, tokenizer).count() == 0
+    assert pack_documents(no_documents, default_tokenizer()).count() == 0
 
 
 def test_pipeline_stages_keep_the_columns(spark, odd):
