@@ -281,7 +281,7 @@ def run_delay_reports(
             key_type = dict(flights.dtypes).get(t.column)
         key = F.col("group_key").cast(key_type) if key_type else F.col("group_key")
         one = one.select(key.alias(t.column), *report_measure_columns())
-        print(f"The total number of {t.name} in dataset is: {counts.get(t.name, 0)}")
+        print(f"{t.name}: {counts.get(t.name, 0)} groups")
         if t.hdfs_path:
             write_report(one, t.column, resolve(t.hdfs_path), header=False)
         if t.local_path:
