@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.clocks import epoch_minute, epoch_seconds, local_instant, to_utc, valid_clock
@@ -23,11 +24,9 @@ ROLES = ("ORIGIN", "DEST")
 # Partition column of the stored prepared table: the UTC date of takeoff.
 PARTITION_COLUMN = "WHEELS_OFF_UTC_DATE"
 
-# Bound, in days, on how long a prepared flight can be airborne (landing minus
-# takeoff). Landings use the departure's date and offsets lie within 14 hours,
-# so no prepared flight spans more than 24 + 28 hours; window reads widen the
-# takeoff-date range by this much to find every flight that can overlap.
-MAX_AIRBORNE_DAYS = 3
+# Folder inside the stored table that keeps the latest landing per takeoff date.
+# File listings skip names with a leading underscore, so it is no part of the table.
+LANDINGS = "_latest_landing"
 
 
 def drop_unflown(flights: DataFrame) -> DataFrame:
@@ -163,11 +162,59 @@ def in_window(start: dt.datetime, end: dt.datetime) -> Column:
     )
 
 
+def flights_near_window(flights: DataFrame, airports: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """Flights whose ``FL_DATE`` allows them to be airborne in a closed UTC window.
+
+    A clock adds up to 24 hours to ``FL_DATE`` and an offset takes 36 seconds a
+    unit away, so the smallest and the largest offset of the airport table bound
+    the dates. Fixed dates reach the scan, which then skips the rest of the year.
+    Landings must be on the departure's date, so this does not suit flights
+    prepared with ``roll_overnight``.
+    """
+    offset = F.col("UTC_LOCAL_TIME_VARIATION")
+    least, most = airports.agg(F.min(offset), F.max(offset)).first()
+    if least is None:
+        return flights.where(F.lit(False))
+    first = start - dt.timedelta(days=1) + dt.timedelta(seconds=36 * least)
+    last = end + dt.timedelta(seconds=36 * most)
+    return flights.where(F.col("FL_DATE").between(F.lit(first.date()), F.lit(last.date())))
+
+
 def airborne_minutes() -> Column:
     """Epoch minute of landing minus epoch minute of takeoff."""
     return epoch_minute(F.col("WHEELS_ON_UTC_DATETIME")) - epoch_minute(F.col("WHEELS_OFF_UTC_DATETIME"))
 
 
+def cleaning_counts(
+    flights: DataFrame, airports: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
+    """One row with the flights left after each cleaning and join step.
+
+    The airport table is reduced to the number of rows per sequence id, by which
+    a join multiplies a flight, so one narrow scan counts all six steps.
+    """
+    tagged = flights
+    for role in ROLES:
+        copies = airports.groupBy(F.col("AIRPORT_SEQ_ID").alias(f"_{role}_KEY")).agg(F.count(F.lit(1)).alias(f"_{role}_ROWS"))
+        dim = sized_broadcast(copies, broadcast_rows)
+        tagged = tagged.join(dim, F.col(f"{role}_AIRPORT_SEQ_ID") == F.col(f"_{role}_KEY"), "left")
+    flown = F.col("AIR_TIME").isNotNull()
+    takeoff = flown & valid_clock(F.col("WHEELS_OFF"))
+    landing = takeoff & valid_clock(F.col("WHEELS_ON"))
+
+    def joined(rows: Column) -> Column:
+        return F.coalesce(F.sum(F.when(landing, rows)), F.lit(0))
+
+    return tagged.agg(
+        F.count(F.lit(1)).alias("raw"),
+        F.count_if(flown).alias("flown"),
+        F.count_if(takeoff).alias("valid_takeoff"),
+        F.count_if(landing).alias("valid_landing"),
+        joined(F.col("_ORIGIN_ROWS")).alias("origin_joined"),
+        joined(F.col("_ORIGIN_ROWS") * F.col("_DEST_ROWS")).alias("dest_joined"),
+    )
+
+
 def row_funnel(
     flights: DataFrame,
     airports: DataFrame,
@@ -178,50 +225,24 @@ def row_funnel(
 ) -> DataFrame:
     """Rows left after each cleaning, join, window and duration step, cumulatively.
 
-    Steps 1-4 are counted in one aggregate over the raw flights and steps 5-8
-    in one aggregate over the joined rows, whose airport duplicates multiply
-    rows; no step needs its own action.
+    One scan counts the steps up to the joins, a second one, limited to the
+    dates near the window, the last two.
     """
-    off_ok = valid_clock(F.col("WHEELS_OFF"))
-    on_ok = valid_clock(F.col("WHEELS_ON"))
-    flown = F.col("AIR_TIME").isNotNull()
-    raw = flights.agg(
-        F.count(F.lit(1)).alias("raw"),
-        F.count_if(flown).alias("flown"),
-        F.count_if(flown & off_ok).alias("valid_takeoff"),
-        F.count_if(flown & off_ok & on_ok).alias("valid_landing"),
-    )
-    clean = keep_valid_clocks(drop_unflown(flights))
-    origin = clean.join(
-        sized_broadcast(airport_role(airports, "ORIGIN"), broadcast_rows),
-        F.col("ORIGIN_AIRPORT_SEQ_ID") == F.col("_ORIGIN_KEY"),
-    )
-    origin_count = origin.agg(F.count(F.lit(1)).alias("origin_joined"))
-    prepared = prepare_flights(flights, airports, broadcast_rows=broadcast_rows)
-    win = in_window(start, end)
-    later = prepared.agg(
-        F.count(F.lit(1)).alias("dest_joined"),
-        F.count_if(win).alias("in_window"),
-        F.count_if(win & (airborne_minutes() >= min_minutes)).alias("long_enough"),
+    near = flights_near_window(flights, airports, start, end)
+    airborne = prepare_flights(near, airports, broadcast_rows=broadcast_rows).where(in_window(start, end))
+    later = airborne.agg(
+        F.count(F.lit(1)).alias("in_window"),
+        F.count_if(airborne_minutes() >= min_minutes).alias("long_enough"),
     )
-    def stacked(frame: DataFrame, first: int, names: list[str]) -> DataFrame:
-        return frame.select(
-            F.inline(
-                F.array(
-                    *[
-                        F.struct(F.lit(first + i).alias("step_order"), F.lit(s).alias("step"), F.col(s).cast("long").alias("rows"))
-                        for i, s in enumerate(names)
-                    ]
-                )
-            )
-        )
 
-    return (
-        stacked(raw, 1, ["raw", "flown", "valid_takeoff", "valid_landing"])
-        .unionByName(stacked(origin_count, 5, ["origin_joined"]))
-        .unionByName(stacked(later, 6, ["dest_joined", "in_window", "long_enough"]))
-        .orderBy("step_order")
-    )
+    def stacked(counts: DataFrame, first: int) -> DataFrame:
+        steps = [
+            F.struct(F.lit(i).alias("step_order"), F.lit(s).alias("step"), F.col(s).cast("long").alias("rows"))
+            for i, s in enumerate(counts.columns, first)
+        ]
+        return counts.select(F.inline(F.array(*steps)))
+
+    return stacked(cleaning_counts(flights, airports, broadcast_rows), 1).unionByName(stacked(later, 7)).orderBy("step_order")
 
 
 def negative_duration_flights(prepared: DataFrame) -> DataFrame:
@@ -278,22 +299,28 @@ def with_partition_date(prepared: DataFrame) -> DataFrame:
     return prepared.withColumn(PARTITION_COLUMN, F.col("WHEELS_OFF_UTC_DATETIME").cast("date"))
 
 
-def write_prepared(prepared: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Store prepared flights as Parquet partitioned by UTC takeoff date.
+def write_prepared(prepared: DataFrame, path: str) -> None:
+    """Store prepared flights as Parquet partitioned by UTC takeoff date, replacing the table.
 
     Rows are range-partitioned by takeoff date and instant, so each task
     writes few date folders and a busy date is split over several tasks, and
     sorted by takeoff inside them so range filters on the instants skip row
-    groups.
+    groups. The latest landing of each takeoff date is stored beside the rows.
     """
     data = with_partition_date(prepared)
     (
         data.repartitionByRange(PARTITION_COLUMN, "WHEELS_OFF_UTC_DATETIME")
         .sortWithinPartitions(PARTITION_COLUMN, "WHEELS_OFF_UTC_DATETIME")
-        .write.mode(mode)
+        .write.mode("overwrite")
         .partitionBy(PARTITION_COLUMN)
         .parquet(path)
     )
+    table = prepared.sparkSession.read.schema(data.schema).parquet(path)
+    _latest_landings(table).coalesce(1).write.mode("overwrite").parquet(f"{path}/{LANDINGS}")
+
+
+def _latest_landings(table: DataFrame) -> DataFrame:
+    return table.groupBy(PARTITION_COLUMN).agg(F.max("WHEELS_ON_UTC_DATETIME").alias("latest_landing"))
 
 
 def write_prepared_csv(prepared: DataFrame, path: str, single_file: bool = False) -> None:
@@ -302,17 +329,23 @@ def write_prepared_csv(prepared: DataFrame, path: str, single_file: bool = False
     data.write.mode("overwrite").option("header", True).csv(path)
 
 
-def read_prepared_window(
-    spark, path: str, start: dt.datetime, end: dt.datetime, max_airborne_days: int = MAX_AIRBORNE_DAYS
-) -> DataFrame:
+def read_prepared_window(spark: SparkSession, path: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """Prepared flights airborne during a closed UTC window, read from the stored table.
 
-    The filter on the partition column limits the scan to takeoff dates from
-    ``max_airborne_days`` before the window's first date to its last date; the
-    exact overlap test then runs on the remaining rows.
+    Only the takeoff dates up to the window's end whose latest landing reaches
+    its start are read, however long their flights lasted. A table stored
+    without its latest landings is asked for them first.
     """
     table = spark.read.parquet(path)
-    first = start.date() - dt.timedelta(days=max_airborne_days)
-    last = end.date()
-    pruned = table.where(F.col(PARTITION_COLUMN).between(F.lit(first), F.lit(last)))
-    return pruned.where(in_window(start, end)).drop(PARTITION_COLUMN)
+    try:
+        landings = spark.read.parquet(f"{path}/{LANDINGS}")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        landings = _latest_landings(table)
+    reaching = landings.where(
+        (F.col(PARTITION_COLUMN) <= F.lit(end.date())) & (F.col("latest_landing") >= F.lit(start).cast("timestamp_ntz"))
+    )
+    # One value for each calendar date at most.
+    dates = [r[0] for r in reaching.select(PARTITION_COLUMN).collect()]
+    return table.where(F.col(PARTITION_COLUMN).isin(dates) & in_window(start, end)).drop(PARTITION_COLUMN)

@@ -20,9 +20,19 @@ def prepared(spark: SparkSession, folder: str, roll_overnight: bool = False) ->
     return PR.prepare_flights(read_flights(spark, folder), read_airports(spark, folder), roll_overnight=roll_overnight)
 
 
-def prepare_flights(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleaned flights with airport coordinates, offsets and UTC wheel instants."""
-    return prepared(spark, folder)
+def prepared_near(spark: SparkSession, folder: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """Prepared flights of the dates that can reach a UTC window, for jobs that look at it alone."""
+    airports = read_airports(spark, folder)
+    return PR.prepare_flights(PR.flights_near_window(read_flights(spark, folder), airports, start, end), airports)
+
+
+def prepare_flights(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Cleaned flights with airport coordinates, offsets and UTC wheel instants, stored as table and CSV.
+
+    Both go below ``output``, or below a scratch folder that lasts as long as the application.
+    """
+    out = output or scratch_folder(spark, "prepared")
+    return prepare_job(read_flights(spark, folder), read_airports(spark, folder), f"{out}/table", f"{out}/csv")
 
 
 def prepare_flights_overnight(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,16 +79,15 @@ def prepare_job(
     Writes the prepared table partitioned by UTC takeoff date and, if
     ``csv_path`` is given, a CSV copy with a header. Returns the stored table.
     """
-    counts = PR.row_funnel(flights, airports, DAY_START, DAY_END).collect()
-    for r in counts:
-        if r["step_order"] <= 6:
-            print(f"{r['step']}: {r['rows']} rows")
+    for step, rows in PR.cleaning_counts(flights, airports).first().asDict().items():
+        print(f"{step}: {rows} rows")
     data = PR.prepare_flights(flights, airports, roll_overnight=roll_overnight)
     PR.write_prepared(data, table_path)
+    schema = PR.with_partition_date(data).schema
+    stored = flights.sparkSession.read.schema(schema).parquet(table_path).drop(PR.PARTITION_COLUMN)
     if csv_path:
-        PR.write_prepared_csv(data, csv_path)
-    spark = flights.sparkSession
-    return spark.read.parquet(table_path).drop(PR.PARTITION_COLUMN)
+        PR.write_prepared_csv(stored, csv_path)
+    return stored
 
 
 def prepared_flights_in_window(spark: SparkSession, folder: str) -> DataFrame:

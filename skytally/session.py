@@ -29,5 +29,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder below the checkpoint root for one run of one job."""
-    return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex}")
+    """A fresh folder for one run of one job, removed when the application ends.
+
+    All such folders of an application lie in one folder below the checkpoint root.
+    """
+    root = os.path.join(checkpoint_root(spark), f"skytally-{spark.sparkContext.applicationId}")
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return os.path.join(root, f"{purpose}-{uuid.uuid4().hex}")

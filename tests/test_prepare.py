@@ -29,11 +29,14 @@ def test_matches_sql(spark, request, folder, job, sql):
     rows_equal(job(spark, path).collect(), duck(path, sql))
 
 
-def test_rejects_and_prepared_partition_the_rows(spark, odd):
-    raw = spark.read.parquet(f"{odd}/flight_records.parquet").count()
-    rejects = P.prepare_rejects(spark, odd).count()
-    kept = P.prepare_flights(spark, odd).dropDuplicates().count()
-    assert rejects < raw and kept > 0
+def test_each_row_is_either_rejected_or_prepared(spark, odd):
+    flights = spark.read.parquet(f"{odd}/flight_records.parquet")
+    numbered = flights.coalesce(1).withColumn("row", F.monotonically_increasing_id())
+    airports = spark.read.parquet(f"{odd}/airports.parquet")
+    rejected = [r[0] for r in PR.prepare_rejects(numbered, airports).select("row").collect()]
+    kept = {r[0] for r in PR.prepare_flights(numbered, airports).select("row").collect()}
+    assert len(rejected) == len(set(rejected)) and not kept & set(rejected)
+    assert len(kept) + len(rejected) == flights.count()
 
 
 def test_clock_cases(spark):
@@ -79,11 +82,49 @@ def test_window_read_prunes_partitions(spark, odd, workdir):
     PR.write_prepared(P.prepared(spark, odd), path)
     df = PR.read_prepared_window(spark, path, P.DAY_START, P.DAY_END)
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "WHEELS_OFF_UTC_DATE" in plan
+    filters = plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "WHEELS_OFF_UTC_DATE" in filters
+
+
+def _airborne(spark, odd, takeoff, landing):
+    one = P.prepared(spark, odd).limit(1)
+    return one.withColumns(
+        {"WHEELS_OFF_UTC_DATETIME": F.lit(takeoff).cast("timestamp_ntz"), "WHEELS_ON_UTC_DATETIME": F.lit(landing).cast("timestamp_ntz")}
+    )
+
+
+@pytest.mark.parametrize("landings_stored", [True, False])
+def test_window_read_finds_a_flight_of_five_days(spark, odd, workdir, landings_stored):
+    long = _airborne(spark, odd, dt.datetime(2019, 4, 6, 12), dt.datetime(2019, 4, 11, 12))
+    early = _airborne(spark, odd, dt.datetime(2019, 4, 7, 12), dt.datetime(2019, 4, 7, 15))
+    path = f"{workdir}/long"
+    if landings_stored:
+        PR.write_prepared(long.union(early), path)
+    else:
+        PR.with_partition_date(long.union(early)).write.partitionBy(PR.PARTITION_COLUMN).parquet(path)
+    found = PR.read_prepared_window(spark, path, P.DAY_START, P.DAY_END)
+    assert [r["WHEELS_ON_UTC_DATETIME"] for r in found.collect()] == [dt.datetime(2019, 4, 11, 12)]
+
+
+def test_dates_near_a_window_keep_flights_at_both_edges(spark):
+    airports = spark.createDataFrame([(1, 0.0, 0.0, 1400), (2, 0.0, 0.0, -1200)], "AIRPORT_SEQ_ID int, LATITUDE double, LONGITUDE double, UTC_LOCAL_TIME_VARIATION int")
+    rows = [(dt.date(2019, 4, d), o, a, off, on, 60.0) for d in range(5, 16) for o in (1, 2) for a in (1, 2) for off in (0, 2359) for on in (0, 2359)]
+    flights = spark.createDataFrame(
+        rows, "FL_DATE date, ORIGIN_AIRPORT_SEQ_ID int, DEST_AIRPORT_SEQ_ID int, WHEELS_OFF int, WHEELS_ON int, AIR_TIME double"
+    )
+    near = PR.flights_near_window(flights, airports, P.DAY_START, P.DAY_END)
+    window = PR.in_window(P.DAY_START, P.DAY_END)
+    rows_equal(PR.prepare_flights(near, airports).where(window).collect(), PR.prepare_flights(flights, airports).where(window).collect())
+    assert near.count() < flights.count()
+
+
+def test_one_day_jobs_filter_the_scan_by_date(spark, odd):
+    plan = P.prepared_near(spark, odd, P.DAY_START, P.DAY_END)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(FL_DATE" in plan and "LessThanOrEqual(FL_DATE" in plan
 
 
 def test_airport_join_is_broadcast(spark, odd):
-    plan = P.prepare_flights(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    plan = P.prepared(spark, odd)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
 
