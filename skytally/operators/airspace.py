@@ -90,13 +90,17 @@ def traffic_classes(
     routes: DataFrame, box: Box, first_minute: int, last_minute: int, tag: str = "AIRPORT"
 ) -> DataFrame:
     """Positions in the box, each with its traffic class and label."""
-    tag_col = flight_tag(tag)
-    pos = region_positions(routes, box, first_minute, last_minute)
+    return _classified(region_positions(routes, box, first_minute, last_minute), box, tag)
+
+
+def _classified(positions: DataFrame, box: Box, tag: str) -> DataFrame:
     cls = traffic_class(
         box.contains(F.col("origin_lat"), F.col("origin_lon")),
         box.contains(F.col("destination_lat"), F.col("destination_lon")),
     )
-    return pos.select("minute", "flight_id", "longitude", "latitude", cls.alias("traffic_class"), tag_col.alias("tag"))
+    return positions.select(
+        "minute", "flight_id", "longitude", "latitude", cls.alias("traffic_class"), flight_tag(tag).alias("tag")
+    )
 
 
 def traffic_class_counts(classes: DataFrame, first_minute: int, last_minute: int) -> DataFrame:
@@ -174,6 +178,13 @@ def views_from_table(views: DataFrame) -> tuple[list[AirspaceView], list[tuple[s
     return valid, rejected
 
 
+def stored_view_traffic(routes: DataFrame, positions: DataFrame, view: AirspaceView) -> DataFrame:
+    """What :func:`view_traffic` gives for one view, from the stored export of the view's window."""
+    inside = positions.where(view.box.contains(F.col("latitude"), F.col("longitude")))
+    known = inside.join(routes.select("flight_id", *_ROUTE_KEEP), "flight_id")
+    return _classified(known, view.box, view.tag).select(F.lit(view.name).alias("view_name"), "*")
+
+
 def view_traffic(prepared: DataFrame, views: Sequence[AirspaceView], min_minutes: int = 10) -> DataFrame:
     """Classified, tagged positions for many view requests from one scan of the flights.
 

@@ -11,8 +11,8 @@ per group per partition whatever the skew of the keys.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -146,10 +146,10 @@ def _measure_inputs() -> dict[str, Column]:
     return m
 
 
-def _statistics(prefix: str = "") -> list[Column]:
+def _statistics() -> list[Column]:
     aggs = []
     for m in REPORT_MEASURES:
-        c = F.col(f"{prefix}{m}")
+        c = F.col(m)
         aggs += [
             F.sum(c).cast("double").alias(f"SUM_OF_{m}"),
             F.avg(c).cast("double").alias(f"AVERAGE_OF_{m}"),
@@ -174,11 +174,6 @@ def rank_by_total_delay(report: DataFrame, key_name: str) -> DataFrame:
     return report.orderBy(F.desc("SUM_OF_ALL_DELAYS"), F.asc_nulls_first(key_name))
 
 
-def delay_report(flights: DataFrame, target: ReportTarget) -> DataFrame:
-    """One report: the key named as the target's column, then 24 statistics, ranked."""
-    return rank_by_total_delay(delay_stats(flights, target.key(), target.column), target.column)
-
-
 def delay_report_groups(flights: DataFrame, targets: Sequence[ReportTarget]) -> DataFrame:
     """Every valid target's groups from one scan: (target_order, target_name, group_key, statistics).
 
@@ -213,11 +208,6 @@ def order_reports(groups: DataFrame) -> DataFrame:
     )
 
 
-def delay_reports(flights: DataFrame, targets: Sequence[ReportTarget]) -> DataFrame:
-    """Every target's report from one scan, as (target_name, group_key, statistics)."""
-    return order_reports(delay_report_groups(flights, targets))
-
-
 def report_group_counts(reports: DataFrame, targets: Sequence[ReportTarget]) -> DataFrame:
     """Number of groups in each target's report, a null group included."""
     counts = reports.groupBy("target_name").agg(F.count(F.lit(1)).cast("long").alias("groups"))
@@ -233,6 +223,34 @@ def report_group_counts(reports: DataFrame, targets: Sequence[ReportTarget]) ->
     )
 
 
+def route_trend(flights: DataFrame) -> DataFrame:
+    """Flights and cause minutes per airport pair and month, with the change since the month before.
+
+    A month is its first day, so the same month of two years stays apart. The
+    change compares the mean of all delays with that of the route's latest
+    earlier month that has flights. The window runs over the groups, at most one
+    row per route and month.
+    """
+    route = BY_AIRPORT_ROUTE.column
+    statistics = [
+        F.expr(f"CAST({how}({m}) AS DOUBLE)").alias(f"{name}_OF_{m}")
+        for m in REPORT_MEASURES
+        for how, name in (("sum", "SUM"), ("avg", "AVERAGE"))
+    ]
+    months = (
+        flights.select(
+            BY_AIRPORT_ROUTE.key().alias(route),
+            F.trunc("FL_DATE", "month").alias("month"),
+            *[v.alias(k) for k, v in _measure_inputs().items()],
+        )
+        .groupBy(route, "month")
+        .agg(F.count(F.lit(1)).alias("flights"), *statistics)
+    )
+    mean = F.col("AVERAGE_OF_ALL_DELAYS")
+    change = mean - F.lag(mean).over(Window.partitionBy(route).orderBy("month"))
+    return months.withColumn("change_in_average", change).orderBy(route, "month")
+
+
 def top_ranked(report: DataFrame, key_name: str, n: int = 10) -> DataFrame:
     """The ``n`` groups with most delay minutes, numbered 1..n.
 
@@ -259,34 +277,47 @@ def write_report(report: DataFrame, key_name: str, path: str, header: bool) -> N
     report_headings(single).write.mode("overwrite").option("header", header).csv(path)
 
 
+def publish_report(report: DataFrame, target: ReportTarget, place: Callable[[str], str] = str) -> None:
+    """Print a stored report's number of groups and write it to the target's two paths.
+
+    The first file has no header, the second has one. ``place`` maps a
+    configured path to the one written, for example below a given folder.
+    """
+    print(f"{target.name}: {report.count()} groups")
+    if target.hdfs_path:
+        write_report(report, target.column, place(target.hdfs_path), header=False)
+    if target.local_path:
+        write_report(report, target.column, place(target.local_path), header=True)
+
+
+def run_delay_report(flights: DataFrame, target: ReportTarget, output: str) -> DataFrame:
+    """Compute one report, store it below ``output`` and publish it there.
+
+    ``groups`` holds the report as Parquet; the CSV files go to ``plain`` and
+    ``with_header`` unless the target names other places.
+    """
+    delay_stats(flights, target.key(), target.column).write.mode("overwrite").parquet(f"{output}/groups")
+    report = flights.sparkSession.read.parquet(f"{output}/groups")
+    plain, headed = target.hdfs_path or f"{output}/plain", target.local_path or f"{output}/with_header"
+    publish_report(report, replace(target, hdfs_path=plain, local_path=headed))
+    return rank_by_total_delay(report, target.column)
+
+
 def run_delay_reports(
-    flights: DataFrame,
-    targets: Sequence[ReportTarget],
-    resolve_path=None,
+    flights: DataFrame, targets: Sequence[ReportTarget], output: str, place: Callable[[str], str] = str
 ) -> DataFrame:
-    """Produce and write every configured report, printing each group count.
+    """Compute every configured report in one scan, store all and publish each.
 
-    Scans the flights once for all targets, keeps the small combined result
-    and writes each report twice: without a header to its ``hdfs`` path and
-    with one to its ``local`` path. ``resolve_path`` maps a configured path to
-    the one written, for example to place both under a test folder.
+    ``output`` receives the groups of all reports as one Parquet table. See
+    :func:`publish_report` for the CSV files and ``place``.
     """
-    resolve = resolve_path or (lambda p: p)
-    reports = delay_reports(flights, targets).persist()
-    counts = {r["target_name"]: r["groups"] for r in report_group_counts(reports, targets).collect()}
-    for t in split_valid_targets(targets, flights.columns)[0]:
-        one = reports.where(F.col("target_name") == t.name).drop("target_name")
-        key_type = None
-        if t.kind == "normal":
-            key_type = dict(flights.dtypes).get(t.column)
-        key = F.col("group_key").cast(key_type) if key_type else F.col("group_key")
-        one = one.select(key.alias(t.column), *report_measure_columns())
-        print(f"{t.name}: {counts.get(t.name, 0)} groups")
-        if t.hdfs_path:
-            write_report(one, t.column, resolve(t.hdfs_path), header=False)
-        if t.local_path:
-            write_report(one, t.column, resolve(t.local_path), header=True)
-    return reports
+    delay_report_groups(flights, targets).write.mode("overwrite").parquet(output)
+    groups = flights.sparkSession.read.parquet(output)
+    types = dict(flights.dtypes)
+    for i, t in enumerate(split_valid_targets(targets, flights.columns)[0]):
+        key = F.col("group_key").cast(types[t.column] if t.kind == "normal" else "string")
+        publish_report(groups.where(F.col("target_order") == i).select(key.alias(t.column), *report_measure_columns()), t, place)
+    return order_reports(groups)
 
 
 def with_delay_bands(flights: DataFrame) -> DataFrame:

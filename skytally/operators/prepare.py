@@ -12,12 +12,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.clocks import epoch_minute, epoch_seconds, local_instant, to_utc, valid_clock
 from skytally.operators.joins import DEFAULT_BROADCAST_ROWS, sized_broadcast
+from skytally.sources.tables import if_stored
 
 ROLES = ("ORIGIN", "DEST")
 
@@ -337,12 +337,7 @@ def read_prepared_window(spark: SparkSession, path: str, start: dt.datetime, end
     without its latest landings is asked for them first.
     """
     table = spark.read.parquet(path)
-    try:
-        landings = spark.read.parquet(f"{path}/{LANDINGS}")
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        landings = _latest_landings(table)
+    landings = if_stored(lambda: spark.read.parquet(f"{path}/{LANDINGS}")) or _latest_landings(table)
     reaching = landings.where(
         (F.col(PARTITION_COLUMN) <= F.lit(end.date())) & (F.col("latest_landing") >= F.lit(start).cast("timestamp_ntz"))
     )

@@ -80,9 +80,9 @@ def route_record_columns() -> list[Column]:
     ]
 
 
-def route_order(extra_first: tuple[str, ...] = ()) -> list[Column]:
+def route_order() -> list[Column]:
     """Flight-id order: the flight key, then every route column, nulls first."""
-    names = list(extra_first) + list(FLIGHT_KEY) + [c for c in ROUTE_COLUMNS if c != "flight_id"]
+    names = list(FLIGHT_KEY) + [c for c in ROUTE_COLUMNS if c != "flight_id"]
     return [F.col(c).asc_nulls_first() for c in names]
 
 
@@ -112,19 +112,37 @@ def with_route_exports(routes: DataFrame) -> DataFrame:
     )
 
 
+def airborne_routes(prepared: DataFrame, start: dt.datetime, end: dt.datetime, min_minutes: int = 10) -> DataFrame:
+    """Route records of a closed UTC window without numbers (``flight_id`` is null), for counting aircraft."""
+    flights = prepared.where(in_window(start, end) & (airborne_minutes() >= min_minutes))
+    return route_records(flights).withColumn("flight_id", F.lit(None).cast("long"))
+
+
 def window_routes(
     prepared: DataFrame, start: dt.datetime, end: dt.datetime, min_minutes: int = 10
 ) -> DataFrame:
     """Numbered route records of the flights airborne in a closed UTC window."""
-    flights = prepared.where(in_window(start, end) & (airborne_minutes() >= min_minutes))
-    return number_routes(route_records(flights))
+    return number_routes(airborne_routes(prepared, start, end, min_minutes).drop("flight_id"))
+
+
+def _long_enough(prepared: DataFrame, min_minutes: int) -> DataFrame:
+    off, on = F.col("WHEELS_OFF_UTC_DATETIME"), F.col("WHEELS_ON_UTC_DATETIME")
+    return prepared.where(off.isNotNull() & on.isNotNull() & (airborne_minutes() >= min_minutes))
 
 
 def all_routes(prepared: DataFrame, min_minutes: int = 10) -> DataFrame:
     """Numbered route records of every prepared flight with both instants and enough airtime."""
-    off, on = F.col("WHEELS_OFF_UTC_DATETIME"), F.col("WHEELS_ON_UTC_DATETIME")
-    flights = prepared.where(off.isNotNull() & on.isNotNull() & (airborne_minutes() >= min_minutes))
-    return number_routes(route_records(flights))
+    return number_routes(route_records(_long_enough(prepared, min_minutes)))
+
+
+def by_takeoff(routes: DataFrame) -> DataFrame:
+    """Routes in ranges of their takeoff, so that each task expands them into few dates.
+
+    Moving the routes costs about a hundredth of moving their positions. The
+    fixed number of ranges keeps small inputs, which grow as much, on all cores.
+    """
+    ranges = int(routes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return routes.repartitionByRange(ranges, "wheels_off_utc_datetime")
 
 
 def _takeoff_minute() -> Column:
@@ -256,3 +274,41 @@ def flight_tags(routes: DataFrame) -> DataFrame:
 def with_utc_date(positions: DataFrame) -> DataFrame:
     """Add ``utc_date``, the UTC date of each position's minute."""
     return positions.withColumn("utc_date", minute_date(F.col("minute")))
+
+
+def density_grid(prepared: DataFrame, min_minutes: int = 10) -> DataFrame:
+    """Traffic of every one-degree cell: aircraft minutes, flights and the busiest minute.
+
+    A cell is named by its south and west edges and owns them. One pass counts
+    positions both per cell and flight and per cell and minute; those counts,
+    partly summed before the shuffle, then give each cell's row. Flights need no
+    dense numbers here, only distinct ones.
+    """
+    routes = route_records(_long_enough(prepared, min_minutes)).withColumn("flight_id", F.monotonically_increasing_id())
+    longitude = F.round("longitude", 6)
+    cells = (
+        expand_positions(routes)
+        .where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+        .select(
+            F.floor(F.round("latitude", 6)).cast("int").alias("south"),
+            F.floor(F.when(longitude == 180, -180.0).otherwise(longitude)).cast("int").alias("west"),
+            "flight_id",
+            "minute",
+        )
+    )
+    counts = cells.groupingSets(
+        [["south", "west", "flight_id"], ["south", "west", "minute"]], "south", "west", "flight_id", "minute"
+    ).agg(F.count(F.lit(1)).alias("positions"))
+    in_minute = F.when(F.col("minute").isNotNull(), F.struct("positions", (-F.col("minute")).alias("earlier")))
+    return (
+        counts.groupBy("south", "west")
+        .agg(
+            F.sum(F.when(F.col("flight_id").isNotNull(), F.col("positions"))).alias("aircraft_minutes"),
+            F.count("flight_id").alias("flights"),
+            F.max(in_minute).alias("peak"),
+        )
+        .select(
+            "south", "west", "aircraft_minutes", "flights",
+            F.col("peak.positions").alias("peak_aircraft"), (-F.col("peak.earlier")).alias("peak_minute"),
+        )
+    )

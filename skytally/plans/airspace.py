@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally.operators import airspace as A
-from skytally.operators.trajectories import python_minute
-from skytally.plans.prepare import DAY_END, DAY_START, PREPARE_FLIGHTS_SQL, prepared
+from skytally.operators.trajectories import airborne_routes, python_minute
+from skytally.plans.prepare import DAY_END, DAY_START, PREPARE_FLIGHTS_SQL, prepared, prepared_near
 from skytally.plans.trajectories import (
     _ARC_SQL,
     ROUTES_SQL,
@@ -19,7 +21,8 @@ from skytally.plans.trajectories import (
     _M_VIEW_END,
     day_routes,
 )
-from skytally.sources.tables import read_airspace_views
+from skytally.sources import exports as EX
+from skytally.sources.tables import if_stored, read_airspace_views
 
 # Example regions of the view requests.
 COLORADO = A.Box(north=42.0, south=36.0, east=-101.0, west=-110.0)
@@ -30,6 +33,10 @@ def _view_minutes() -> tuple[int, int]:
     return max(python_minute(DAY_START), python_minute(VIEW_INSTANT)), min(python_minute(DAY_END), python_minute(VIEW_END))
 
 
+def _day_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    return airborne_routes(prepared_near(spark, folder, DAY_START, DAY_END), DAY_START, DAY_END)
+
+
 def positions_in_region(spark: SparkSession, folder: str) -> DataFrame:
     """Positions over Colorado from 18:00 to 18:30 UTC on the standard day."""
     return A.positions_in_region(day_routes(spark, folder), COLORADO, *_view_minutes())
@@ -43,29 +50,42 @@ def traffic_classes(spark: SparkSession, folder: str) -> DataFrame:
 def traffic_class_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Aircraft per class for each minute of the Colorado view, zeros included."""
     first, last = _view_minutes()
-    classes = A.traffic_classes(day_routes(spark, folder), COLORADO, first, last)
+    classes = A.traffic_classes(_day_traffic(spark, folder), COLORADO, first, last)
     return A.traffic_class_counts(classes, first, last)
 
 
 def region_occupancy_by_minute(spark: SparkSession, folder: str) -> DataFrame:
     """Aircraft over Colorado for every minute of the standard day."""
-    return A.region_occupancy(day_routes(spark, folder), COLORADO, python_minute(DAY_START), python_minute(DAY_END))
+    return A.region_occupancy(_day_traffic(spark, folder), COLORADO, python_minute(DAY_START), python_minute(DAY_END))
 
 
 def busiest_region_minutes(spark: SparkSession, folder: str) -> DataFrame:
     """The ten minutes of the standard day with most aircraft over the contiguous US."""
-    return A.busiest_minutes(day_routes(spark, folder), CONTIGUOUS_US, python_minute(DAY_START), python_minute(DAY_END))
+    return A.busiest_minutes(_day_traffic(spark, folder), CONTIGUOUS_US, python_minute(DAY_START), python_minute(DAY_END))
 
 
-def airspace_view_traffic(spark: SparkSession, folder: str) -> DataFrame:
+def airspace_view_traffic(spark: SparkSession, folder: str, exports: str | None = None) -> DataFrame:
     """Every stored view request: positions in its box and window, classified and tagged.
 
-    Views with an unknown tag are reported and give no rows.
+    A view whose window is stored below ``exports`` (see ``window_folder``) is
+    answered from there, the others in one pass over the flights. Views with an
+    unknown tag are reported and give no rows.
     """
     views, rejected = A.views_from_table(read_airspace_views(spark, folder))
     for name, why in rejected:
         print(f"Rejected airspace view {name}: {why}")
-    return A.view_traffic(prepared(spark, folder), views)
+    stored, fresh = [], []
+    for view in views:
+        export = exports and EX.window_folder(exports, view.start, view.end)
+        routes = if_stored(lambda: EX.read_routes(spark, f"{export}/routes")) if export else None
+        positions = if_stored(lambda: EX.read_positions(spark, f"{export}/positions")) if export else None
+        if routes is None or positions is None:
+            fresh.append(view)
+        else:
+            stored.append(A.stored_view_traffic(routes, positions, view))
+    if fresh or not stored:
+        stored.append(A.view_traffic(prepared(spark, folder), fresh))
+    return reduce(DataFrame.unionByName, stored)
 
 
 # Reference SQL (DuckDB).

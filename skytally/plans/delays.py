@@ -1,4 +1,8 @@
-"""Delay statistics jobs: the configured reports, their group counts, top routes and bands."""
+"""Delay statistics jobs: the configured reports, their group counts, top routes and bands.
+
+Jobs that write files put them below ``output``, or below a scratch folder that
+lasts as long as the application.
+"""
 
 from __future__ import annotations
 
@@ -6,87 +10,94 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skytally.operators import delays as D
 from skytally.schema import REPORT_MEASURES
+from skytally.session import scratch_folder
 from skytally.sources.tables import read_flights, read_report_targets
 
 
-def _report(spark: SparkSession, folder: str, target: D.ReportTarget) -> DataFrame:
-    return D.delay_report(read_flights(spark, folder), target)
+def _report(spark: SparkSession, folder: str, target: D.ReportTarget, output: str | None) -> DataFrame:
+    return D.run_delay_report(read_flights(spark, folder), target, output or scratch_folder(spark, target.name))
 
 
-def delay_by_aircraft(spark: SparkSession, folder: str) -> DataFrame:
+def delay_by_aircraft(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Delay cause statistics per aircraft tail number."""
-    return _report(spark, folder, D.BY_TAIL)
+    return _report(spark, folder, D.BY_TAIL, output)
 
 
-def delay_by_dest_state(spark: SparkSession, folder: str) -> DataFrame:
+def delay_by_dest_state(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Delay cause statistics per arrival state."""
-    return _report(spark, folder, D.BY_DEST_STATE)
+    return _report(spark, folder, D.BY_DEST_STATE, output)
 
 
-def delay_by_dest_city(spark: SparkSession, folder: str) -> DataFrame:
+def delay_by_dest_city(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Delay cause statistics per arrival city."""
-    return _report(spark, folder, D.BY_DEST_CITY)
+    return _report(spark, folder, D.BY_DEST_CITY, output)
 
 
-def delay_by_dest_airport(spark: SparkSession, folder: str) -> DataFrame:
+def delay_by_dest_airport(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Delay cause statistics per arrival airport."""
-    return _report(spark, folder, D.BY_DEST_AIRPORT)
+    return _report(spark, folder, D.BY_DEST_AIRPORT, output)
 
 
-def delay_by_origin_state(spark: SparkSession, folder: str) -> DataFrame:
+def delay_by_origin_state(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Delay cause statistics per departure state."""
-    return _report(spark, folder, D.BY_ORIGIN_STATE)
+    return _report(spark, folder, D.BY_ORIGIN_STATE, output)
 
 
-def delay_by_origin_city(spark: SparkSession, folder: str) -> DataFrame:
+def delay_by_origin_city(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Delay cause statistics per departure city."""
-    return _report(spark, folder, D.BY_ORIGIN_CITY)
+    return _report(spark, folder, D.BY_ORIGIN_CITY, output)
 
 
-def delay_by_origin_airport(spark: SparkSession, folder: str) -> DataFrame:
+def delay_by_origin_airport(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Delay cause statistics per departure airport."""
-    return _report(spark, folder, D.BY_ORIGIN_AIRPORT)
+    return _report(spark, folder, D.BY_ORIGIN_AIRPORT, output)
 
 
-def delay_by_state_route(spark: SparkSession, folder: str) -> DataFrame:
+def delay_by_state_route(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Delay cause statistics per ordered (departure, arrival) state pair."""
-    return _report(spark, folder, D.BY_STATE_ROUTE)
+    return _report(spark, folder, D.BY_STATE_ROUTE, output)
 
 
-def delay_by_city_route(spark: SparkSession, folder: str) -> DataFrame:
+def delay_by_city_route(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Delay cause statistics per ordered (departure, arrival) city pair."""
-    return _report(spark, folder, D.BY_CITY_ROUTE)
+    return _report(spark, folder, D.BY_CITY_ROUTE, output)
 
 
-def delay_by_airport_route(spark: SparkSession, folder: str) -> DataFrame:
+def delay_by_airport_route(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Delay cause statistics per ordered (departure, arrival) airport pair."""
-    return _report(spark, folder, D.BY_AIRPORT_ROUTE)
+    return _report(spark, folder, D.BY_AIRPORT_ROUTE, output)
 
 
-def delay_by_month(spark: SparkSession, folder: str) -> DataFrame:
+def delay_by_month(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Delay cause statistics per calendar month."""
-    return _report(spark, folder, D.BY_MONTH)
+    return _report(spark, folder, D.BY_MONTH, output)
 
 
-def delay_by_carrier_route(spark: SparkSession, folder: str) -> DataFrame:
+def delay_by_carrier_route(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Delay cause statistics per carrier and ordered airport pair."""
-    return _report(spark, folder, D.BY_CARRIER_ROUTE)
+    return _report(spark, folder, D.BY_CARRIER_ROUTE, output)
 
 
-def delay_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
+def delay_by_carrier(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Delay cause statistics per operating carrier."""
-    return _report(spark, folder, D.BY_CARRIER)
+    return _report(spark, folder, D.BY_CARRIER, output)
 
 
-def delay_by_day_of_week(spark: SparkSession, folder: str) -> DataFrame:
+def delay_by_day_of_week(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Delay cause statistics per weekday (Monday = 1)."""
-    return _report(spark, folder, D.BY_DAY_OF_WEEK)
+    return _report(spark, folder, D.BY_DAY_OF_WEEK, output)
+
 
+def delay_reports(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Every report of the stored report-target table, from one scan of the flights.
 
-def delay_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Every report of the stored report-target table, from one scan of the flights."""
+    Each configured path, without its scheme, is taken below ``output``.
+    """
+    out = output or scratch_folder(spark, "delay-reports")
     targets = D.targets_from_table(read_report_targets(spark, folder))
-    return D.delay_reports(read_flights(spark, folder), targets)
+    return D.run_delay_reports(
+        read_flights(spark, folder), targets, f"{out}/groups", lambda path: f"{out}/{path.split('://')[-1].lstrip('/')}"
+    )
 
 
 def report_group_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,7 +115,14 @@ def top_delay_routes(spark: SparkSession, folder: str) -> DataFrame:
 
 def delay_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Every flight's filled causes, cause total, band A-E and delayed status."""
-    return D.with_delay_bands(read_flights(spark, folder))
+    flights = read_flights(spark, folder)
+    D.delay_status_counts(flights).show()
+    return D.with_delay_bands(flights)
+
+
+def route_delay_trend_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Cause minutes per airport pair and month, to see whether a route is getting worse."""
+    return D.route_trend(read_flights(spark, folder))
 
 
 def delay_status_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,6 +189,20 @@ DELAY_BY_CARRIER_ROUTE_SQL = _report_sql(
 DELAY_BY_CARRIER_SQL = _report_sql("OP_UNIQUE_CARRIER", "OP_UNIQUE_CARRIER")
 DELAY_BY_DAY_OF_WEEK_SQL = _report_sql("DAY_OF_WEEK", "DAY_OF_WEEK")
 
+_TREND_STATISTICS = ", ".join(
+    f"CAST(SUM({m}) AS DOUBLE) AS SUM_OF_{m}, CAST(AVG({m}) AS DOUBLE) AS AVERAGE_OF_{m}" for m in REPORT_MEASURES
+)
+
+ROUTE_DELAY_TREND_BY_MONTH_SQL = f"""
+SELECT *, AVERAGE_OF_ALL_DELAYS - lag(AVERAGE_OF_ALL_DELAYS) OVER (PARTITION BY ROUTE_BETWEEN_AIRPORTS ORDER BY month) AS change_in_average
+FROM (
+  SELECT ROUTE_BETWEEN_AIRPORTS, month, count(*) AS flights, {_TREND_STATISTICS}
+  FROM (SELECT concat_ws(' -> ', ORIGIN, DEST) AS ROUTE_BETWEEN_AIRPORTS, CAST(date_trunc('month', FL_DATE) AS DATE) AS month,
+          {", ".join(f"{v} AS {k}" for k, v in _MEASURE_SQL.items())} FROM flight_records) t
+  GROUP BY ALL) g
+ORDER BY ROUTE_BETWEEN_AIRPORTS, month
+"""
+
 TOP_DELAY_ROUTES_SQL = (
     "SELECT CAST(row_number() OVER (ORDER BY SUM_OF_ALL_DELAYS DESC, ROUTE_BETWEEN_AIRPORTS ASC NULLS FIRST) AS INTEGER)"
     f" AS rank, *\nFROM ({DELAY_BY_AIRPORT_ROUTE_SQL}) r\nORDER BY rank LIMIT 10"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skytally.operators import trajectories as TR
 from skytally.operators.joins import sized_broadcast
-from skytally.plans.prepare import DAY_END, DAY_START, PREPARE_FLIGHTS_SQL, prepared
+from skytally.plans.prepare import DAY_END, DAY_START, PREPARE_FLIGHTS_SQL, prepared, prepared_near
 from skytally.session import scratch_folder
 from skytally.sources import exports as EX
 
@@ -20,17 +20,22 @@ VIEW_END = dt.datetime(2019, 4, 10, 18, 30, 0)
 
 
 def day_routes(spark: SparkSession, folder: str) -> DataFrame:
-    return TR.window_routes(prepared(spark, folder), DAY_START, DAY_END)
+    return TR.window_routes(prepared_near(spark, folder, DAY_START, DAY_END), DAY_START, DAY_END)
 
 
-def window_routes(spark: SparkSession, folder: str) -> DataFrame:
-    """Numbered route records, with flight code and time parts, of the standard day."""
-    return TR.with_route_exports(day_routes(spark, folder)).select(*TR.ROUTE_EXPORT_COLUMNS)
+def window_routes(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Numbered route records, with flight code and time parts, of the standard day, stored as JSON lines."""
+    path = output or scratch_folder(spark, "routes")
+    EX.write_routes(TR.with_route_exports(day_routes(spark, folder)).select(*TR.ROUTE_EXPORT_COLUMNS), path)
+    return EX.read_routes(spark, path)
 
 
-def window_positions(spark: SparkSession, folder: str) -> DataFrame:
-    """Great-circle positions of the day's routes at each airborne minute in the day."""
-    return TR.window_positions(day_routes(spark, folder), DAY_START, DAY_END)
+def window_positions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Great-circle positions of the day's routes at each airborne minute in the day, stored by UTC date."""
+    path = output or scratch_folder(spark, "positions")
+    positions = TR.window_positions(TR.by_takeoff(day_routes(spark, folder)), DAY_START, DAY_END)
+    EX.write_positions(TR.with_utc_date(positions), path)
+    return EX.read_positions(spark, path).drop("utc_date")
 
 
 def minute_frames(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,15 +74,17 @@ def routes_airborne_at_minute(spark: SparkSession, folder: str) -> DataFrame:
     return TR.routes_airborne_at(day_routes(spark, folder), DAY_START, DAY_END, VIEW_INSTANT)
 
 
-def all_year_positions(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-minute positions of every prepared flight, with their UTC date."""
-    return TR.with_utc_date(TR.expand_positions(TR.all_routes(prepared(spark, folder))))
+def all_year_positions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Per-minute positions of every prepared flight, stored as Parquet by UTC date."""
+    path = output or scratch_folder(spark, "year-positions")
+    positions = TR.with_utc_date(TR.expand_positions(TR.by_takeoff(TR.all_routes(prepared(spark, folder)))))
+    positions.write.mode("overwrite").partitionBy("utc_date").parquet(path)
+    return spark.read.schema(positions.schema).parquet(path)
 
 
-def write_year_positions(spark: SparkSession, folder: str, path: str) -> DataFrame:
-    """Expand every prepared flight and store the positions partitioned by UTC date."""
-    EX.write_positions(all_year_positions(spark, folder), path)
-    return EX.read_positions(spark, path)
+def airspace_density_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """How crowded the sky is in every one-degree cell over the whole data set."""
+    return TR.density_grid(prepared(spark, folder))
 
 
 def scale_window_job(
@@ -100,7 +107,7 @@ def scale_window_job(
     routes_path = os.path.join(output_folder, "routes")
     positions_path = os.path.join(output_folder, "positions")
     EX.write_routes(TR.with_route_exports(routes).select(*TR.ROUTE_EXPORT_COLUMNS), routes_path)
-    EX.write_positions(TR.with_utc_date(TR.window_positions(EX.read_routes(spark, routes_path), start, end)), positions_path)
+    EX.write_positions(TR.with_utc_date(TR.window_positions(TR.by_takeoff(EX.read_routes(spark, routes_path)), start, end)), positions_path)
     stored_routes = EX.read_routes(spark, routes_path)
     per_route = EX.read_positions(spark, positions_path).groupBy("flight_id").agg(F.count(F.lit(1)).cast("long").alias("positions"))
     return (
@@ -112,7 +119,7 @@ def scale_window_job(
 
 def scale_window(spark: SparkSession, folder: str) -> DataFrame:
     """Run the trajectory job for the standard day into a fresh folder."""
-    return scale_window_job(prepared(spark, folder), DAY_START, DAY_END, scratch_folder(spark, "scaled"))
+    return scale_window_job(prepared_near(spark, folder, DAY_START, DAY_END), DAY_START, DAY_END, scratch_folder(spark, "scaled"))
 
 
 def reload_exports(spark: SparkSession, output_folder: str) -> DataFrame:
@@ -129,7 +136,7 @@ def reload_exports(spark: SparkSession, output_folder: str) -> DataFrame:
 def reload_window_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Export the standard day, then rebuild its positions with route details from the files."""
     out = scratch_folder(spark, "scaled")
-    scale_window_job(prepared(spark, folder), DAY_START, DAY_END, out).count()
+    scale_window_job(prepared_near(spark, folder, DAY_START, DAY_END), DAY_START, DAY_END, out).count()
     return reload_exports(spark, out)
 
 
@@ -213,6 +220,29 @@ POSITIONS_BETWEEN_MINUTES_SQL = f"SELECT * FROM ({WINDOW_POSITIONS_SQL}) p WHERE
 
 ROUTES_AIRBORNE_AT_MINUTE_SQL = f"SELECT * FROM ({ROUTES_SQL}) r WHERE flight_id IN (SELECT flight_id FROM ({POSITIONS_AT_MINUTE_SQL}) p)"
 
+_YEAR_MINUTES_SQL = f"""
+SELECT r.*, m.minute, CAST(m.minute - t0 AS DOUBLE) / airtime_in_minutes AS f
+FROM (
+  SELECT row_number() OVER () AS flight_id, ORIGIN_LATITUDE AS origin_lat, ORIGIN_LONGITUDE AS origin_lon,
+    DEST_LATITUDE AS destination_lat, DEST_LONGITUDE AS destination_lon, {_EM.format(t="WHEELS_OFF_UTC_DATETIME")} AS t0,
+    {_EM.format(t="WHEELS_ON_UTC_DATETIME")} - {_EM.format(t="WHEELS_OFF_UTC_DATETIME")} AS airtime_in_minutes
+  FROM ({PREPARE_FLIGHTS_SQL}) p
+) r, LATERAL (SELECT unnest(range(t0, t0 + airtime_in_minutes + 1)) AS minute) m
+WHERE airtime_in_minutes >= 10
+"""
+
+AIRSPACE_DENSITY_GRID_SQL = f"""
+WITH cells AS (
+  SELECT CAST(floor(round(latitude, 6)) AS INTEGER) AS south,
+    CAST(floor(CASE WHEN round(longitude, 6) = 180 THEN -180 ELSE round(longitude, 6) END) AS INTEGER) AS west, flight_id, minute
+  FROM ({_ARC_SQL.format(src=_YEAR_MINUTES_SQL)}) p WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+minutes AS (SELECT south, west, minute, count(*) AS n FROM cells GROUP BY ALL),
+peaks AS (SELECT * FROM minutes QUALIFY row_number() OVER (PARTITION BY south, west ORDER BY n DESC, minute) = 1)
+SELECT c.south, c.west, count(*) AS aircraft_minutes, count(DISTINCT flight_id) AS flights,
+  any_value(k.n) AS peak_aircraft, any_value(k.minute) AS peak_minute
+FROM cells c JOIN peaks k ON k.south = c.south AND k.west = c.west GROUP BY c.south, c.west
+"""
+
 MINUTE_FRAMES_SQL = f"""
 SELECT s.minute, strftime(TIMESTAMP '1970-01-01' + to_minutes(s.minute), '%Y-%m-%d %H:%M:%S') AS minute_label,
   coalesce(list({{'flight_id': p.flight_id, 'longitude': p.longitude, 'latitude': p.latitude}} ORDER BY p.flight_id)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,15 +29,15 @@ def write_routes(routes: DataFrame, path: str) -> None:
 def write_positions(positions: DataFrame, path: str) -> None:
     """Positions as JSON lines partitioned by UTC date, replacing earlier output.
 
-    Rows are range-partitioned by date and minute so a task writes few date
-    folders and a busy date is spread over several tasks.
+    Each task writes a file for every date it holds; routes ordered by takeoff
+    before their expansion keep those few.
     """
-    (
-        positions.repartitionByRange("utc_date", "minute")
-        .write.mode("overwrite")
-        .partitionBy("utc_date")
-        .json(path)
-    )
+    positions.write.mode("overwrite").partitionBy("utc_date").json(path)
+
+
+def window_folder(root: str, start: dt.datetime, end: dt.datetime) -> str:
+    """Where the routes and positions of a UTC window lie below the folder of all exports."""
+    return os.path.join(root, f"{start:%Y%m%dT%H%M%S}-{end:%Y%m%dT%H%M%S}")
 
 
 def read_routes(spark: SparkSession, path: str) -> DataFrame:

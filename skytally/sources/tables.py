@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -16,6 +18,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def if_stored(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` returns, or nothing when its files do not exist."""
+    try:
+        return read()
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_flights(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "flight_records")
 

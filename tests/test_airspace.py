@@ -51,3 +51,17 @@ def test_every_position_has_one_class(spark, sf001):
     classes = P.traffic_classes(spark, sf001)
     assert classes.where(~F.col("traffic_class").isin(*A.TRAFFIC_CLASSES)).count() == 0
     assert classes.count() == classes.select("minute", "flight_id").distinct().count()
+
+
+def test_views_use_stored_exports(spark, odd, workdir):
+    from skytally.plans.trajectories import scale_window_job
+    from skytally.plans.prepare import prepared
+    from skytally.sources.exports import window_folder
+
+    views = spark.read.parquet(f"{odd}/airspace_views.parquet")
+    windows = {(v["window_start"], v["window_end"]) for v in views.collect() if v["window_start"] and v["window_end"]}
+    start, end = min(windows)
+    scale_window_job(prepared(spark, odd), start, end, window_folder(workdir, start, end))
+    rows_equal(P.airspace_view_traffic(spark, odd, workdir).collect(), P.airspace_view_traffic(spark, odd).collect())
+    read = P.airspace_view_traffic(spark, odd, workdir).inputFiles()
+    assert any(workdir in name for name in read)

@@ -1,3 +1,7 @@
+import glob
+import os
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,7 +113,7 @@ def test_percentiles_within_rank_error(spark, sf001):
         tol = max(1, 0.01 * n)
         for q, v in ((0.5, g["p50"]), (0.9, g["p90"])):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
-            assert ranks and min(abs(r - q * n) for r in ranks) <= tol + 1
+            assert ranks and min(abs(r - q * n) for r in ranks) <= tol
 
 
 def test_distinct_aircraft_within_five_percent(spark, sf001):
@@ -120,18 +124,50 @@ def test_distinct_aircraft_within_five_percent(spark, sf001):
         assert abs(got[k] - v) <= 0.05 * max(v, 1)
 
 
-def test_written_reports(spark, odd, workdir):
-    import glob
-    import os
+def _lines(folder):
+    parts = glob.glob(os.path.join(folder, "part-*.csv"))
+    assert len(parts) == 1
+    with open(parts[0]) as file:
+        return file.read().splitlines()
+
+
+def test_single_report_is_written_twice(spark, odd, workdir, capsys):
+    report = P.delay_by_month(spark, odd, workdir).collect()
+    assert f"by_month: {len(report)} groups" in capsys.readouterr().out
+    headed = _lines(f"{workdir}/with_header")
+    assert headed[0].startswith("MONTH,SUM OF ALL DELAYS,AVERAGE OF ALL DELAYS")
+    assert _lines(f"{workdir}/plain") == headed[1:]
+    assert [float(line.split(",")[1]) for line in headed[1:]] == [r["SUM_OF_ALL_DELAYS"] for r in report]
+
 
+def test_configured_reports_are_written_to_their_paths(spark, odd, workdir):
+    targets = [
+        replace(D.BY_MONTH, hdfs_path="hdfs://m", local_path="out/m"),
+        D.ReportTarget("broken", "NOTHING", "merged"),
+        replace(D.BY_STATE_ROUTE, hdfs_path="hdfs://s", local_path="out/s"),
+    ]
     flights = spark.read.parquet(os.path.join(odd, "flight_records.parquet"))
-    targets = [D.ReportTarget(**{**D.BY_MONTH.__dict__, "hdfs_path": "hdfs://nn:9000/s/m", "local_path": "out/m"})]
-    D.run_delay_reports(flights, targets, resolve_path=lambda p: os.path.join(workdir, p.replace("://", "_")))
-    with_header = glob.glob(os.path.join(workdir, "out/m/part-*.csv"))
-    without = glob.glob(os.path.join(workdir, "hdfs_nn:9000/s/m/part-*.csv"))
-    assert len(with_header) == 1 and len(without) == 1
-    lines = open(with_header[0]).read().splitlines()
-    assert lines[0].startswith("MONTH,SUM OF ALL DELAYS,AVERAGE OF ALL DELAYS")
-    assert len(open(without[0]).read().splitlines()) == len(lines) - 1
-    sums = [float(l.split(",")[1]) for l in lines[1:]]
-    assert sums == sorted(sums, reverse=True)
+    reports = D.run_delay_reports(flights, targets, f"{workdir}/groups", lambda p: f"{workdir}/{p.replace('://', '_')}")
+    sizes = {r["target_name"]: r["count"] for r in reports.groupBy("target_name").count().collect()}
+    for name, short, key in (("by_month", "m", "MONTH"), ("by_state_route", "s", "ROUTE BETWEEN STATES")):
+        headed = _lines(f"{workdir}/out/{short}")
+        assert headed[0].startswith(f"{key},SUM OF ALL DELAYS")
+        assert _lines(f"{workdir}/hdfs_{short}") == headed[1:]
+        assert len(headed) - 1 == sizes[name]
+
+
+def test_route_trend(spark, odd):
+    rows_equal(P.route_delay_trend_by_month(spark, odd).collect(), duck(odd, P.ROUTE_DELAY_TREND_BY_MONTH_SQL), ordered=True)
+
+
+def test_route_trend_compares_with_the_month_before(spark):
+    days = [("2018-12-31", 10.0), ("2019-02-01", None), ("2019-02-28", 40.0), ("2019-12-01", 5.0)]
+    flights = spark.createDataFrame(
+        [("A", "B", day, minutes, None, None, None, None) for day, minutes in days],
+        "ORIGIN string, DEST string, d string, CARRIER_DELAY double, WEATHER_DELAY double, NAS_DELAY double, "
+        "SECURITY_DELAY double, LATE_AIRCRAFT_DELAY double",
+    ).withColumn("FL_DATE", F.col("d").cast("date"))
+    got = D.route_trend(flights).select(F.col("month").cast("string"), "flights", "AVERAGE_OF_ALL_DELAYS", "change_in_average")
+    assert [tuple(r) for r in got.collect()] == [
+        ("2018-12-01", 1, 10.0, None), ("2019-02-01", 2, 20.0, 10.0), ("2019-12-01", 1, 5.0, -15.0),
+    ]

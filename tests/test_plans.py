@@ -2,10 +2,13 @@
 
 import re
 
+from pyspark.sql import functions as F
+
+from skytally.operators import delays as D
 from skytally.plans import airspace as AP
-from skytally.plans import delays as DP
 from skytally.plans import feed as FP
 from skytally.plans import trajectories as TP
+from skytally.sources.tables import read_flights
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -19,7 +22,7 @@ def _no_python(plan):
 
 
 def test_report_scan_reads_only_needed_columns(spark, odd):
-    plan = _plan(DP.delay_by_month(spark, odd))
+    plan = _plan(D.delay_stats(read_flights(spark, odd), F.col("MONTH"), "MONTH"))
     scans = re.findall(r"FileScan parquet \[([^\]]*)\]", plan)
     assert scans, plan
     cols = {c.split("#")[0] for c in scans[0].split(",")}
@@ -28,7 +31,7 @@ def test_report_scan_reads_only_needed_columns(spark, odd):
 
 
 def test_reports_aggregate_before_the_shuffle(spark, odd):
-    plan = DP.delay_reports(spark, odd)._jdf.queryExecution().sparkPlan().toString()
+    plan = D.delay_report_groups(read_flights(spark, odd), D.PRESETS)._jdf.queryExecution().sparkPlan().toString()
     assert "partial_sum" in plan and "partial_avg" in plan
     _no_python(plan)
 
@@ -62,3 +65,9 @@ def test_spread_leaves_partitioned_input_alone(spark):
     assert spread(many) is many
     one = spark.range(0, 1000, numPartitions=1)
     assert spread(one).rdd.getNumPartitions() == cores
+
+
+def test_counting_jobs_do_not_number_flights(spark, odd):
+    for df in (AP.region_occupancy_by_minute(spark, odd), AP.busiest_region_minutes(spark, odd), AP.traffic_class_counts(spark, odd)):
+        plan = _plan(df)
+        assert "FL_DATE" in plan and "Scan ExistingRDD" not in plan

@@ -131,3 +131,16 @@ def test_all_year_positions_cover_every_route(spark, tiny):
     assert bad.count() == 0
     assert per.count() == routes.count()
     assert pos.where(F.col("utc_date") != F.to_date(F.timestamp_add("MINUTE", "minute", F.lit("1970-01-01").cast("timestamp_ntz")))).count() == 0
+
+
+def test_jobs_write_their_files(spark, odd, workdir):
+    routes = P.window_routes(spark, odd, f"{workdir}/routes").count()
+    assert spark.read.json(f"{workdir}/routes").count() == routes > 0
+    positions = P.window_positions(spark, odd, f"{workdir}/positions").count()
+    assert spark.read.json(f"{workdir}/positions").select("utc_date", "minute", "flight_id").distinct().count() == positions > 0
+    year = P.all_year_positions(spark, odd, f"{workdir}/year")
+    assert spark.read.parquet(f"{workdir}/year").where("utc_date = '2019-04-10'").count() == year.where("utc_date = '2019-04-10'").count() > 0
+
+
+def test_density_grid(spark, odd):
+    rows_equal(P.airspace_density_grid(spark, odd).collect(), duck(odd, P.AIRSPACE_DENSITY_GRID_SQL))
