@@ -64,7 +64,8 @@ def with_arc_point(
 
     Needs the columns added by :func:`with_arc_terms`. Fraction 0 and 1 return
     the endpoints exactly, identical endpoints give the origin at every
-    fraction, and antipodal endpoints, which have no unique arc, give null.
+    fraction, and antipodal endpoints, which have no unique arc, give null. If
+    one endpoint is unknown, the other is still returned at its own fraction.
 
     The interpolation weights and the Cartesian point are separate projections,
     so each sine is evaluated once per row rather than once per use.
@@ -88,7 +89,7 @@ def with_arc_point(
     same = d < _ANGLE_EPS
     antipodal = d > F.lit(3.141592653589793 - _ANGLE_EPS)
     at_origin = same | (f == 0)
-    at_dest = ~same & (f == 1)
+    at_dest = f == 1
 
     def pick(origin: Column, dest: Column, mid: Column) -> Column:
         return (

@@ -50,3 +50,49 @@ def aircraft_daily_legs(prepared: DataFrame) -> DataFrame:
         "wheels_on_utc_datetime",
         ground.cast("double").alias("ground_minutes"),
     )
+
+
+def late_aircraft_sources(prepared: DataFrame) -> DataFrame:
+    """Late-aircraft minutes by the airport where each chain of late flights began.
+
+    The source of a late flight is the nearest earlier flight of its aircraft
+    that was not late. It is looked for within the aircraft's UTC day first; the
+    last punctual flight of each day, one small row, then serves the days after
+    it. No task therefore sorts more than one aircraft's day. Exact repeats count
+    once; late flights without a source share the row of no airport.
+    """
+    takeoff = "WHEELS_OFF_UTC_DATETIME"
+    key = [takeoff, "FL_DATE", "OP_UNIQUE_CARRIER", "OP_CARRIER_FL_NUM", "ORIGIN", "DEST", "CRS_DEP_TIME"]
+    order = [F.col(c).asc_nulls_first() for c in key + [c for c in prepared.columns if c not in key]]
+    late = F.coalesce(F.col("LATE_AIRCRAFT_DELAY") > 0, F.lit(False))
+    day = Window.partitionBy("TAIL_NUM", "day")
+    flights = (
+        prepared.where(F.col("TAIL_NUM").isNotNull() & F.col(takeoff).isNotNull())
+        .distinct()
+        .withColumn("day", F.to_date(takeoff))
+        .select(
+            "TAIL_NUM", "day", "LATE_AIRCRAFT_DELAY", late.alias("late"),
+            F.struct("day", F.row_number().over(day.orderBy(*order)).alias("leg"), "ORIGIN").alias("flight"),
+        )
+    )
+    punctual = F.when(~F.col("late"), F.col("flight"))
+    before = Window.partitionBy("TAIL_NUM").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        flights.groupBy("TAIL_NUM", "day")
+        .agg(F.max(punctual).alias("last"))
+        .select("TAIL_NUM", "day", F.last("last", ignorenulls=True).over(before).alias("carried"))
+    )
+    same_day = F.last(punctual, ignorenulls=True).over(day.orderBy("flight.leg").rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        flights.withColumn("same_day", same_day)
+        .where("late")
+        .join(carried, ["TAIL_NUM", "day"])
+        .groupBy("TAIL_NUM", F.coalesce("same_day", "carried").alias("source"))
+        .agg(F.count(F.lit(1)).alias("late_flights"), F.sum("LATE_AIRCRAFT_DELAY").alias("minutes"))
+        .groupBy(F.col("source.ORIGIN").alias("source_airport"))
+        .agg(
+            F.count("source").alias("source_flights"),
+            F.sum("late_flights").alias("late_flights"),
+            F.sum("minutes").alias("late_aircraft_minutes"),
+        )
+    )

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.operators import prepare as PR
+from skytally.operators.aircraft import aircraft_daily_legs as daily_legs
+from skytally.operators.aircraft import late_aircraft_sources
+from skytally.schema import PREPARED_COLUMN_NAMES
 from skytally.session import scratch_folder
 from skytally.sources.tables import read_airports, read_flights
 
@@ -62,9 +65,12 @@ def airport_reference_problems(spark: SparkSession, folder: str) -> DataFrame:
 
 def aircraft_daily_legs(spark: SparkSession, folder: str) -> DataFrame:
     """Legs of each aircraft per UTC day, in order, with ground time between them."""
-    from skytally.operators.aircraft import aircraft_daily_legs as legs
+    return daily_legs(prepared(spark, folder))
 
-    return legs(prepared(spark, folder))
+
+def late_aircraft_delay_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Late-aircraft minutes by the departure airport of the flight before the delay began."""
+    return late_aircraft_sources(prepared(spark, folder))
 
 
 def prepare_job(
@@ -207,3 +213,19 @@ FROM (
 WINDOW w AS (PARTITION BY tail_number, utc_date ORDER BY wheels_off_utc_datetime, wheels_on_utc_datetime NULLS FIRST,
   carrier NULLS FIRST, flight_number NULLS FIRST, origin NULLS FIRST, destination NULLS FIRST)
 """
+
+LATE_AIRCRAFT_DELAY_SOURCES_SQL = f"""
+WITH f AS (
+  SELECT *, row_number() OVER (PARTITION BY TAIL_NUM ORDER BY WHEELS_OFF_UTC_DATETIME, FL_DATE NULLS FIRST,
+    OP_UNIQUE_CARRIER NULLS FIRST, OP_CARRIER_FL_NUM NULLS FIRST, ORIGIN NULLS FIRST, DEST NULLS FIRST,
+    CRS_DEP_TIME NULLS FIRST, {", ".join(f"{c} NULLS FIRST" for c in PREPARED_COLUMN_NAMES)}) AS n
+  FROM (SELECT DISTINCT * FROM ({PREPARE_FLIGHTS_SQL}) p WHERE TAIL_NUM IS NOT NULL AND WHEELS_OFF_UTC_DATETIME IS NOT NULL) d),
+s AS (
+  SELECT *, max(CASE WHEN coalesce(LATE_AIRCRAFT_DELAY, 0) <= 0 THEN n END) OVER (PARTITION BY TAIL_NUM ORDER BY n) AS source
+  FROM f)
+SELECT o.ORIGIN AS source_airport, count(DISTINCT (o.TAIL_NUM, o.n)) FILTER (WHERE o.n IS NOT NULL) AS source_flights,
+  count(*) AS late_flights, sum(s.LATE_AIRCRAFT_DELAY) AS late_aircraft_minutes
+FROM s LEFT JOIN f o ON o.TAIL_NUM = s.TAIL_NUM AND o.n = s.source
+WHERE s.LATE_AIRCRAFT_DELAY > 0
+GROUP BY o.ORIGIN
+"""

@@ -20,6 +20,7 @@ from tests.conftest import duck, rows_equal
         (P.airport_reference_problems, P.AIRPORT_REFERENCE_PROBLEMS_SQL),
         (P.prepared_flights_in_window, P.PREPARED_FLIGHTS_IN_WINDOW_SQL),
         (P.aircraft_daily_legs, P.AIRCRAFT_DAILY_LEGS_SQL),
+        (P.late_aircraft_delay_sources, P.LATE_AIRCRAFT_DELAY_SOURCES_SQL),
     ],
     ids=lambda x: getattr(x, "__name__", "sql"),
 )
