@@ -12,6 +12,8 @@ from skytally.operators.aircraft import aircraft_daily_legs as daily_legs
 from skytally.operators.aircraft import late_aircraft_sources
 from skytally.schema import PREPARED_COLUMN_NAMES
 from skytally.session import scratch_folder
+from skytally.sources import feed as FD
+from skytally.sources.files import read_airports_csv, read_export_lines
 from skytally.sources.tables import read_airports, read_flights
 
 # The trajectory job's standard window: one UTC day.
@@ -96,6 +98,20 @@ def prepare_job(
     return stored
 
 
+def prepare_export_files(spark: SparkSession, exports: str, airports: str, output: str) -> DataFrame:
+    """Prepare the flights of all export files that match ``exports``, with airports from a CSV file.
+
+    Every line is parsed once and stored below ``output``: ``lines`` by status,
+    ``rejects`` with their reasons, and the prepared flights as ``table`` and ``csv``.
+    """
+    annotated = FD.annotate_lines(read_export_lines(spark, exports))
+    annotated.write.mode("overwrite").partitionBy("status").parquet(f"{output}/lines")
+    lines = spark.read.schema(annotated.schema).parquet(f"{output}/lines")
+    FD.feed_rejects(lines).write.mode("overwrite").parquet(f"{output}/rejects")
+    flights = FD.parsed_flights(lines).drop("source_file", "source_line")
+    return prepare_job(flights, read_airports_csv(spark, airports), f"{output}/table", f"{output}/csv")
+
+
 def prepared_flights_in_window(spark: SparkSession, folder: str) -> DataFrame:
     """Store the prepared table, then read back the flights airborne in the standard day.
 

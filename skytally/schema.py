@@ -99,6 +99,21 @@ def report_measure_columns() -> list[str]:
     return [f"{s}_OF_{m}" for m in REPORT_MEASURES for s in REPORT_STATISTICS]
 
 
+# Columns of the airport table, for reading it from CSV.
+AIRPORT_COLUMNS: tuple[tuple[str, str], ...] = (
+    ("AIRPORT_SEQ_ID", "int"),
+    ("AIRPORT_ID", "int"),
+    ("AIRPORT", "string"),
+    ("DISPLAY_AIRPORT_NAME", "string"),
+    ("DISPLAY_AIRPORT_CITY_NAME_FULL", "string"),
+    ("AIRPORT_STATE_NM", "string"),
+    ("LATITUDE", "double"),
+    ("LONGITUDE", "double"),
+    ("UTC_LOCAL_TIME_VARIATION", "int"),
+    ("AIRPORT_START_DATE", "date"),
+    ("AIRPORT_THRU_DATE", "date"),
+)
+
 # Airport attributes attached to each flight end by preparation.
 AIRPORT_ATTRIBUTES: tuple[str, ...] = ("LATITUDE", "LONGITUDE", "UTC_LOCAL_TIME_VARIATION")
 
