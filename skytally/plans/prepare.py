@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skytally.operators import prepare as PR
 from skytally.operators.aircraft import aircraft_daily_legs as daily_legs
