@@ -202,8 +202,10 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
         )
         roots = _links(candidates, sets, folder)
         rooted = nodes.select("content", "node", "least").join(roots, "node", "left")
-        rooted = rooted.select("content", "least", F.coalesce("root", "node").alias("root"))
-        least = rooted.groupBy("root").agg(F.min("least").alias("first"))
+        rooted = stored(rooted.select("content", "least", F.coalesce("root", "node").alias("root")), folder)
+        # Read from a table of known size, the groups are broadcast if they are few; else both
+        # sides of the join are plain shuffles, in which Spark can split a large group.
+        least = stored(rooted.groupBy("root").agg(F.min("least").alias("first")), folder)
         named = rooted.join(least, "root").select("content", "first")
         alone = F.col("content").isNull()
         result = rows.join(named, "content", "left").select(
