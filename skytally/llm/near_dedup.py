@@ -1,12 +1,12 @@
 """Near-duplicate groups by an LSH forest over five-word shingles.
 
-Each text gets minhash values, arranged as several keys of eight values. Sorted
-by one such key, similar texts tend to be neighbours, and the longer the prefix
-that neighbours share, the likelier they are alike. In sparse regions every
-pair that shares a short prefix becomes a candidate; in crowded ones, such as a
-group of thousands of copies, a text meets only the neighbour of the longest
-common prefix and the first text of the region, once in every sort order.
-Candidates are confirmed on full shingle sets.
+Each text gets minhash values, arranged as several keys of eight values. Texts
+whose keys begin alike form a region. In small regions every pair becomes a
+candidate. In crowded ones, such as a group of thousands of copies, a text first
+meets only the most central text of the region, which joins most of the group.
+Whatever still lies apart in a crowded region is then compared by its rarest
+shingles, which any two texts that are alike enough must share. Candidates are
+confirmed on full shingle sets.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ DEPTH = 8
 #: Values that candidates share at least, and the most texts in a region that all meet each other.
 SHARED = 4
 CROWD = 12
+#: Counters from which the order of shingles by frequency is read.
+COUNTERS = 1 << 20
 _GAPS = re.compile(r"[\x20\x09-\x0D]+")
 _LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 _ODD = np.random.default_rng(3).integers(0, 1 << 63, (2, TREES * DEPTH), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -83,43 +85,81 @@ def _signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         )
 
 
-def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Candidate pairs among the sorted keys of a task, with the length of their common prefix."""
-    rows = pd.concat([pd.DataFrame({"tree": [], "key": [], "node": []}), *batches], ignore_index=True)
-    if len(rows) < 2:
-        return
-    keys = np.frombuffer(b"".join(rows["key"]), dtype=">u4").reshape(len(rows), DEPTH)
-    tree, node = rows["tree"].to_numpy("int64"), rows["node"].to_numpy("int64")
-
-    def common(i: np.ndarray, j: np.ndarray) -> np.ndarray:
-        return np.logical_and.accumulate(keys[i] == keys[j], axis=1).sum(axis=1) * (tree[i] == tree[j])
-
-    every = np.arange(len(rows))
-    starts = np.concatenate([[True], common(every[1:], every[:-1]) < SHARED])
-    region = np.cumsum(starts) - 1
-    first, sizes = every[starts][region], np.bincount(region)[region]
-    for step in range(1, CROWD):
-        late = every[step:]
-        late = late[(region[late] == region[late - step]) & ((sizes[late] <= CROWD) | (step == 1))]
-        yield pd.DataFrame({"a": node[late], "b": node[late - step], "shared": common(late, late - step)})
-    late = every[(sizes > CROWD) & (every > first + 1)]
-    yield pd.DataFrame({"a": node[late], "b": node[first[late]], "shared": common(late, first[late])})
+def _regions(nodes: DataFrame, folder: str) -> DataFrame:
+    """The regions of two nodes or more that each node lies in, at SHARED and at all DEPTH values of a key."""
+    trees = nodes.select("node", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
+    depths = trees.withColumn("depth", F.explode(F.array(F.lit(SHARED), F.lit(DEPTH))))
+    prefix = F.expr(f"substring(signature, tree * {4 * DEPTH} + 1, 4 * depth)")
+    keys = depths.select(F.xxhash64("tree", "depth", prefix).alias("region"), "depth", "node")
+    sizes = stored(keys.groupBy("region").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), folder)
+    return stored(keys.join(sizes, "region"), folder)
 
 
-def _candidates(nodes: DataFrame) -> DataFrame:
-    """Pairs of nodes that are neighbours in some order, likeliest links with the highest ``shared``.
+def _candidates(regions: DataFrame, folder: str) -> DataFrame:
+    """Pairs of nodes that meet in a region, likeliest links with the highest ``shared``.
 
-    Ranges of a sort order are separate tasks. The few neighbours that a range
-    boundary parts still meet in the other orders.
+    The most central node of a crowded region is the one whose regions hold the
+    most nodes: an original shares more with its copies than they do with each
+    other.
     """
-    width = 4 * DEPTH
-    trees = nodes.select("node", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
-    keys = trees.select("tree", F.expr(f"substring(signature, tree * {width} + 1, {width})").alias("key"), "node")
-    order = ["tree", "key", F.xxhash64("tree", "node")]
-    parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = keys.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    pairs = ranged.mapInPandas(_neighbours, "a long, b long, shared long")
-    return pairs.groupBy("a", "b").agg(F.sum("shared").alias("shared"))
+    small = regions.where(F.col("size") <= CROWD).groupBy("region", "depth").agg(F.collect_list("node").alias("all"))
+    pairs = small.select("depth", "all", F.explode("all").alias("b")).select(
+        F.explode(F.filter("all", lambda x: x > F.col("b"))).alias("a"), "b", "depth"
+    )
+    crowded = regions.where(F.col("size") > CROWD)
+    weights = crowded.groupBy("node").agg(F.sum("size").alias("weight"))
+    central = crowded.join(weights, "node").groupBy("region").agg(F.max(F.struct("weight", "node")).alias("most"))
+    central = stored(central.select("region", F.col("most.node").alias("b")), folder)
+    spokes = crowded.join(central, "region").where("node <> b").select(F.col("node").alias("a"), "b", "depth")
+    return pairs.unionByName(spokes).groupBy("a", "b").agg(F.sum("depth").alias("shared"))
+
+
+def _rare_shingles(apart: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
+    """The rarest shingles of each node of ``apart`` (``node``, ``root``), with their places in its order.
+
+    Two sets that overlap enough share one of these, whatever the order is, as
+    long as it is the same for all; rare ones first leaves the fewest pairs.
+    """
+    known = stored(apart.join(sets, "node"), folder)
+    counter = F.explode("shingles").alias("shingle")
+    counted = known.select(counter).groupBy(F.col("shingle").bitwiseAND(F.lit(COUNTERS - 1)).alias("at")).count().toPandas()
+    often = np.zeros(COUNTERS, dtype=np.int64)
+    often[counted["at"].to_numpy("int64")] = counted["count"].to_numpy("int64")
+
+    def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for node, root, shingles in zip(batch["node"], batch["root"], batch["shingles"]):
+                size = len(shingles)
+                most = size - -(-PERCENT * size // 100) + 1
+                order = np.lexsort((shingles, often[shingles & (COUNTERS - 1)]))[:most]
+                yield pd.DataFrame(
+                    {"shingle": shingles[order], "node": node, "root": root, "size": size, "at": np.arange(most)}
+                )
+
+    return known.mapInPandas(rarest, "shingle long, node long, root long, size long, at long")
+
+
+def _apart(regions: DataFrame, roots: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
+    """Candidates between the components that share a crowded region: all pairs that can overlap enough."""
+    crowded = regions.where((F.col("size") > CROWD) & (F.col("depth") == SHARED)).select("region", "node")
+    rooted = stored(crowded.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), folder)
+    several = F.min("root") < F.max("root")
+    mixed = stored(rooted.groupBy("region").agg(several.alias("mixed")).where("mixed").select("region"), folder)
+    apart = rooted.join(mixed, "region").select("node", "root").distinct()
+    rare = stored(_rare_shingles(apart, sets, folder), folder)
+    met = stored(rare.groupBy("shingle").agg(several.alias("mixed")).where("mixed").select("shingle"), folder)
+    rare = stored(rare.join(met, "shingle"), folder)
+    a, b = (rare.select("shingle", *[F.col(c).alias(c + end) for c in ("node", "root", "size", "at")]) for end in "ab")
+    # Of the smaller set, fewer shingles need to be looked up. What follows a shared shingle bounds the overlap.
+    a = a.where((100 + PERCENT) * (F.col("sizea") - F.col("ata")) >= 2 * PERCENT * F.col("sizea"))
+    left = F.least(F.col("sizea") - F.col("ata"), F.col("sizeb") - F.col("atb"))
+    fits = (
+        (F.col("roota") != F.col("rootb"))
+        & (F.struct("sizea", "nodea") < F.struct("sizeb", "nodeb"))
+        & ((100 + PERCENT) * left >= PERCENT * (F.col("sizea") + F.col("sizeb")))
+    )
+    pairs = a.join(b, (a["shingle"] == b["shingle"]) & fits)
+    return pairs.select(F.col("nodea").alias("a"), F.col("nodeb").alias("b")).distinct()
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -185,7 +225,8 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
             .select("content", "node", "least", "one.*"),
             folder,
         )
-        candidates = stored(_candidates(nodes), folder)
+        regions = _regions(nodes, folder)
+        candidates = stored(_candidates(regions, folder), folder)
         involved = candidates.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         wanted = nodes.join(involved, "node").select("node", F.col("doc_id").alias("id"), F.col("text_hash").alias("th"))
 
@@ -201,6 +242,9 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
             folder,
         )
         roots = _links(candidates, sets, folder)
+        found = stored(_confirmed(_apart(regions, roots, sets, folder), sets), folder)
+        if not found.isEmpty():
+            roots = connected(found.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))), folder)
         rooted = nodes.select("content", "node", "least").join(roots, "node", "left")
         rooted = stored(rooted.select("content", "least", F.coalesce("root", "node").alias("root")), folder)
         # Read from a table of known size, the groups are broadcast if they are few; else both

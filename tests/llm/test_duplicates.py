@@ -61,6 +61,24 @@ def test_near_groups(spark, odd_documents, no_documents, odd_rows):
     assert group_near_duplicates(no_documents).count() == 0
 
 
+def test_copies_meet_through_their_original(spark, odd_documents, odd_rows):
+    # Made-up copies, each with edits of its own: like the original, but not like each other.
+    base, rng = [f"w{k}" for k in range(400)], np.random.default_rng(4)
+    texts = [" ".join(base)]
+    for i in range(300):
+        at = rng.integers(0, 80, 9) % 44 + np.arange(9) * 44
+        texts.append(" ".join(f"own{i}x{k}" if k in at else w for k, w in enumerate(base)))
+    # Made-up pages that share much of their text, and one close twin of each tenth page.
+    frame = " ".join(f"frame{k}" for k in range(300))
+    pages = [f"{frame} " + " ".join(f"page{i}x{k}" for k in range(90)) for i in range(200)]
+    twins = [page + " twin" for page in pages[::10]]
+    rows = [(9000 - i, t, *odd_rows[0][2:]) for i, t in enumerate(texts + pages + twins)]
+    got = {r["doc_id"]: r["component_id"] for r in group_near_duplicates(spark.createDataFrame(rows, odd_documents.schema)).collect()}
+    assert {got[9000 - i] for i in range(301)} == {8700}
+    assert all(got[8699 - 10 * i] == 8499 - i for i in range(20))
+    assert len(set(got.values())) == 201
+
+
 def test_chunks_resist_insertions():
     text = prose(8, 400).encode()
     moved = b"some words put before it " + text
