@@ -79,6 +79,17 @@ def test_copies_meet_through_their_original(spark, odd_documents, odd_rows):
     assert len(set(got.values())) == 201
 
 
+def test_few_texts_meet_whatever_the_number_of_partitions(spark, odd_documents, odd_rows):
+    rows = [(i, prose(i // 2, 120) + " end" * (i % 2), *odd_rows[0][2:]) for i in range(6)]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        got = group_near_duplicates(spark.createDataFrame(rows, odd_documents.schema)).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert {r["doc_id"]: r["component_id"] for r in got} == {i: i // 2 * 2 for i in range(6)}
+
+
 def test_chunks_resist_insertions():
     text = prose(8, 400).encode()
     moved = b"some words put before it " + text
