@@ -21,13 +21,15 @@ from skytally.llm.rows import whole_text
 #: Elements without content, elements never shown, and elements that start a line of their own.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = frozenset(
-    "head script style template noscript title datalist iframe object audio video canvas svg select textarea".split()
+    "head script style template noscript title datalist iframe object audio video canvas defs desc metadata symbol".split()
 )
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
-    "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody tfoot thead tr "
-    "caption ul".split()
+    "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol optgroup option p pre section summary table tbody text "
+    "textarea tfoot thead tr caption ul".split()
 )
+#: Elements that hold rows or cells. Other text in them stands above the table, as in browsers.
+TABLE = frozenset("table tbody tfoot thead tr".split())
 #: Blocks with a blank line above and below.
 SPACED = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 menu ol p pre table ul".split())
 #: A start tag closes an open element of these names, unless one of the second set stands between.
@@ -62,8 +64,16 @@ class _Element:
         if not self.pre:
             text = "\n".join(_SPACE.sub(" ", line).strip(" ") for line in text.split("\v"))
         if text.strip():
+            if self.tag not in TABLE:
+                self.end_rows()
             self.lines.extend(text.strip("\n").split("\n"))
 
+    def end_rows(self) -> None:
+        if self.rows:
+            widths = [max(map(len, column)) for column in _columns(self.rows)]
+            self.lines += ["  ".join(c.ljust(w) for c, w in zip(row, widths)).rstrip() for row in self.rows]
+            self.rows = []
+
     def gap(self) -> None:
         if self.lines and self.lines[-1]:
             self.lines.append("")
@@ -94,7 +104,7 @@ class _Page(HTMLParser):
         first = 0 if tag == "details" and "open" not in given else 1
         if tag == "ol" and re.fullmatch(r"-?\d{1,9}", given.get("start") or ""):
             first = int(given["start"])
-        self.open.append(_Element(tag, hidden, top.pre or tag == "pre", first))
+        self.open.append(_Element(tag, hidden, top.pre or tag in ("pre", "textarea"), first))
 
     def handle_endtag(self, tag: str) -> None:
         limit = {"table"} if tag not in ("table", "body", "html") else set()
@@ -119,22 +129,28 @@ class _Page(HTMLParser):
         done, top = self.open.pop(), self.open[-1]
         if done.hidden:
             return
-        if done.tag not in BLOCKS and done.tag not in ("td", "th") and not done.lines:
+        if done.tag not in BLOCKS and done.tag not in ("td", "th") and not done.lines and not done.rows:
             top.run.extend(done.run)
             return
         done.end_line()
         while done.lines and not done.lines[-1]:
             done.lines.pop()
         if done.tag in ("td", "th"):
+            if top.tag not in TABLE:
+                top.end_line()
             top.rows = top.rows or [[]]
-            top.rows[0].append(" ".join(line for line in done.lines if line))
+            top.rows[-1].append(" ".join(line for line in done.lines if line))
             return
-        if done.tag in ("tr", "tbody", "thead", "tfoot") and done.rows:
-            top.rows.extend(done.rows)
+        if done.rows and done.tag != "table" and (done.tag in TABLE or top.tag in TABLE):
+            top.end_line()
+            if done.lines and top.tag not in TABLE:
+                top.end_rows()
+            top.lines += done.lines
+            if top.tag == "tr" and top.rows:  # cells of one row, some of them inside another element
+                top.rows[-1] += done.rows.pop(0)
+            top.rows += done.rows
             return
-        if done.rows:
-            widths = [max(map(len, column)) for column in _columns(done.rows)]
-            done.lines += ["  ".join(c.ljust(w) for c, w in zip(row, widths)).rstrip() for row in done.rows]
+        done.end_rows()
         if done.tag == "li":
             mark = "- "
             if top.tag == "ol":
@@ -143,6 +159,8 @@ class _Page(HTMLParser):
             done.lines = [(rest if k else mark) + line if line else "" for k, line in enumerate(done.lines or [""])]
         top.end_line()
         if done.lines:
+            if top.tag not in TABLE:
+                top.end_rows()
             if done.tag in SPACED and top.tag != "li":
                 top.gap()
             top.lines += done.lines
@@ -153,6 +171,7 @@ class _Page(HTMLParser):
         while len(self.open) > 1:
             self._close()
         self.open[0].end_line()
+        self.open[0].end_rows()
         return "\n".join(self.open[0].lines).strip("\n")
 
 

@@ -27,6 +27,16 @@ def test_visible_text(spark):
     assert sorted(len(r["text"]) for r in got) == [0, 0, len(visible_text(page)), len(visible_text(page))]
 
 
+def test_loose_table_markup_and_form_fields_are_shown():
+    row = "<tr><td>a</td></tr>"
+    assert visible_text(f"<table><tbody>{row}<tr><form><td>b</td></form></tr></tbody></table>") == "a\nb"
+    assert visible_text(f"<table><tbody>stray{row}<tr><td>c<b><td>d</b></tbody></table>") == "stray\na\nc  d"
+    assert visible_text("<tr><td>x</td></tr>") == "x"
+    assert visible_text(f"one{row}{row}two<p>three</p>{row}") == "one\na\na\ntwo\n\nthree\n\na"
+    fields = "<textarea>typed\n  text</textarea><select><option>red<option>blue</select><svg><title>no</title><text>drawn</text></svg>"
+    assert visible_text(fields) == "typed\n  text\nred\nblue\ndrawn"
+
+
 def test_quality_model_on_held_out_rows(spark, odd_documents, no_documents, odd_rows):
     good = [(i, prose(i, 60), *odd_rows[0][2:]) for i in range(150)]
     bad = [(i, " ".join(w + "&&&" for w in prose(i, 60).split()), *odd_rows[0][2:]) for i in range(150, 300)]
