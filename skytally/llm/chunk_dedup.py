@@ -4,32 +4,38 @@ A gear hash rolls over the bytes of each text, and a chunk ends at a blank where
 the hash is small. Since the hash knows only the last 32 bytes, the same passage
 falls into the same chunks wherever it stands, whatever was inserted before it.
 Chunks are compared by digest over the whole corpus; each stays where it occurs
-first. Only runs of repeated chunks of some length count, so that common
-phrases are left alone.
+first. Runs of repeated chunks are anchors: each is extended on both sides as far
+as the text agrees with the other copy. Only passages of 50 words or more count,
+so that common phrases are left alone.
 """
 
 from __future__ import annotations
 
+import os.path
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.llm.rows import stored, whole_text
 
 _GEAR = np.random.default_rng(5).integers(0, 1 << 32, 256, dtype=np.uint32)
 _BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
-#: A chunk ends at about one blank in eight, and after 24 bytes at least.
-_AT_BLANK = np.uint32((1 << 32) // 8)
+#: A chunk ends at about one blank in three, and after 24 bytes at least.
+_AT_BLANK = np.uint32((1 << 32) // 3)
 LEAST_CHUNK = 24
 #: Where no blank ends a chunk for this many bytes, about one character in 256 may.
 _LONG = 2048
 _ANYWHERE = np.uint32((1 << 32) // 256)
-#: Bytes that a run of repeated chunks needs to be removed; 50 words have about twice as many.
-LEAST_RUN = 120
+#: Words that a repeated passage needs to be removed. In scripts without blanks, each character is one.
+LEAST_WORDS = 50
+_WORD = re.compile(rb"[\xe3-\xed][\x80-\xbf]{2}|[^\s\xe3-\xed]+")
+#: Bytes on each side of a chunk in which its passage may go on.
+AROUND = 400
 
 
 def chunk_ends(data: bytes) -> list[int]:
@@ -76,11 +82,43 @@ def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         )
 
 
+def _sides(data: bytes, start: int, end: int) -> tuple[bytes, bytes]:
+    """What stands before a chunk, read backwards, and after it; a line feed marks the end of the text."""
+    before, after = data[max(start - AROUND, 0) : start][::-1], data[end : end + AROUND]
+    return before + b"\n" * (start < AROUND), after + b"\n" * (end + AROUND > len(data))
+
+
+def _agreed(ours: bytes, theirs: bytes, back: int) -> int:
+    """How many bytes of whole words two sides have in common; ``back`` is 1 for those read backwards."""
+
+    def edge(side: bytes, n: int) -> bool:
+        return _BLANK[side[n - 1]] or (n < len(side) and (_BLANK[side[n]] or 0xE3 <= side[n - back] <= 0xED))
+
+    n = len(os.path.commonprefix([ours, theirs]))
+    while n and not (edge(ours, n) and edge(theirs, n)):
+        n -= 1
+    return n
+
+
+def _surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        out = []
+        for text, places, keys in zip(batch["text"], batch["places"], batch["keys"]):
+            data = text.encode("utf-8", "replace")
+            ends = [0, *chunk_ends(data)]
+            out += [(key, *_sides(data, ends[at], ends[at + 1])) for at, key in zip(places, keys)]
+        yield pd.DataFrame(out, columns=["other", "before", "after"])
+
+
 def _without_repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Drop the runs of repeated chunks; ``repeats`` holds 2 x place + (1 if it stays here)."""
+    """Drop the repeated passages; ``repeats`` holds 2 x place + (1 if it stays here).
+
+    ``edges`` are the places where runs of repeated chunks begin or end, with
+    what stands ``before`` and ``after`` the other copy there.
+    """
     for batch in batches:
         out = []
-        for text, repeats in zip(batch["text"], batch["repeats"]):
+        for text, repeats, edges, before, after in zip(*[batch[c] for c in ("text", "repeats", "edges", "before", "after")]):
             data = text.encode("utf-8", "replace")
             if repeats is None or not len(repeats):
                 out.append((text, 0, 0, ""))
@@ -89,15 +127,25 @@ def _without_repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             starts = np.concatenate([[0], ends[:-1]])
             marks = np.unique(np.asarray(repeats))
             at, stays = marks // 2, marks % 2 == 1
-            run = np.cumsum(np.diff(at, prepend=-2) != 1) - 1
-            long = np.bincount(run, weights=(ends - starts)[at])[run] >= LEAST_RUN
-            gone = at[long & ~stays]
-            keep = np.ones(len(ends), dtype=bool)
-            keep[gone] = False
-            kept = b"".join(data[starts[k] : ends[k]] for k in np.flatnonzero(keep))
-            edges = np.flatnonzero(np.diff(keep, prepend=True, append=True))
-            spans = [(int(starts[a]), int(ends[b - 1])) for a, b in zip(edges[::2], edges[1::2])]
-            shared = int((ends - starts)[at[long]].sum())
+            others = dict(zip(edges, zip(before, after)))
+            shared, gone = np.zeros(len(data), dtype=bool), np.zeros(len(data), dtype=bool)
+            for run in np.split(np.arange(len(at)), np.flatnonzero(np.diff(at) != 1) + 1):
+                first, last = at[run[0]], at[run[-1]]
+                start, end = int(starts[first]), int(ends[last])
+                left = _agreed(_sides(data, start, end)[0], others[first][0], 1)
+                right = _agreed(_sides(data, start, end)[1], others[last][1], 0)
+                low, high = max(start - left, 0), min(end + right, len(data))
+                while low < start and _BLANK[data[low]]:  # stays between the words around the passage
+                    low += 1
+                if len(_WORD.findall(data[low:high])) < LEAST_WORDS:
+                    continue
+                shared[low:high] = True
+                for k in run[~stays[run]]:
+                    gone[low if k == run[0] else starts[at[k]] : high if k == run[-1] else ends[at[k]]] = True
+            edge = np.flatnonzero(np.diff(gone, prepend=False, append=False)).tolist()
+            spans = list(zip(edge[::2], edge[1::2]))
+            kept = b"".join(data[a:b] for a, b in zip([0, *edge[1::2]], [*edge[::2], len(data)]))
+            shared = int(shared.sum())
             out.append((kept.decode("utf-8"), shared, len(data) - len(kept), ",".join(f"{a}:{b}" for a, b in spans)))
         frame = pd.DataFrame(out, columns=["text", "shared_bytes", "removed_bytes", "removed_spans"])
         frame.insert(0, "doc_id", batch["doc_id"].astype("Int64").to_numpy(dtype=object, na_value=None))
@@ -122,16 +170,45 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
         .agg(F.min(place).alias("first"), F.max(place).alias("last"))
         .where("first <> last")
     )
+    stays = place == F.col("first")
     repeated = chunks.join(firsts, "digest").select(
         F.col("doc_id").alias("id"),
         F.col("text_hash").alias("th"),
-        (2 * F.col("at") + (place == F.col("first")).cast("int")).alias("mark"),
+        "at",
+        stays.cast("int").alias("stays"),
+        F.when(stays, F.col("last")).otherwise(F.col("first")).alias("copy"),
+    )
+    row = Window.partitionBy("id", "th").orderBy("at")
+    inner = (F.lag("at").over(row) == F.col("at") - 1) & (F.lead("at").over(row) == F.col("at") + 1)
+    repeated = stored(
+        repeated.dropDuplicates(["id", "th", "at"])
+        .withColumn("copy", F.when(~F.coalesce(inner, F.lit(False)), F.col("copy")))
+        .withColumn("other", F.when(F.col("copy").isNotNull(), F.xxhash64("copy")))
+    )
+    wanted = repeated.where("copy is not null").select("copy.doc_id", "copy.text_hash", "copy.at", "other").distinct()
+    wanted = wanted.groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("th")).agg(
+        F.collect_list(F.struct("at", "other")).alias("all")
     )
-    marks = repeated.groupBy("id", "th").agg(F.collect_list("mark").alias("repeats"))
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("th"))
+    sides = stored(
+        texts.join(wanted, same)
+        .select("text", F.col("all.at").alias("places"), F.col("all.other").alias("keys"))
+        .mapInPandas(_surroundings, "other long, before binary, after binary")
+        .dropDuplicates(["other"])
+    )
+    marks = (
+        repeated.join(sides, "other", "left")
+        .groupBy("id", "th")
+        .agg(
+            F.collect_list(2 * F.col("at") + F.col("stays")).alias("repeats"),
+            F.collect_list(F.when(F.col("before").isNotNull(), F.col("at"))).alias("edges"),
+            F.collect_list("before").alias("before"),
+            F.collect_list("after").alias("after"),
+        )
+    )
     return (
         texts.join(marks, same, "left")
-        .select("doc_id", "text", "repeats")
+        .select("doc_id", "text", "repeats", "edges", "before", "after")
         .mapInPandas(
             _without_repeats,
             "doc_id long, text string, shared_bytes long, removed_bytes long, removed_spans string",

@@ -113,3 +113,17 @@ def test_repeated_passages_go(spark, odd_documents, no_documents, odd_rows):
     assert (data + left[last:]).decode() == got[3]["text"]
     assert remove_repeated_passages(odd_documents).count() == len(odd_rows)
     assert remove_repeated_passages(no_documents).count() == 0
+
+
+def test_passages_just_over_the_least_length_go(spark, odd_documents, odd_rows):
+    # Made-up texts of short words: each passage of 51 words stands in two of them, each phrase of 40 words as well.
+    rng, rows, want = np.random.default_rng(6), [], {}
+    draw = lambda n: " ".join("".join(rng.choice(list("abcdefghij"), rng.integers(3, 8))) for _ in range(n))
+    for i in range(300):
+        shared = draw(51 if i % 3 else 40)
+        for k in (0, 1):
+            before, after = draw(30), draw(30)
+            rows.append((2 * i + k, f"{before} {shared} {after}", *odd_rows[0][2:]))
+            want[2 * i + k] = [*before.split(), *([] if k and i % 3 else shared.split()), *after.split()]
+    got = remove_repeated_passages(spark.createDataFrame(rows, odd_documents.schema)).collect()
+    assert [r["doc_id"] for r in got if r["text"].split() != want[r["doc_id"]]] == []
