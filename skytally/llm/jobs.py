@@ -22,6 +22,7 @@ from skytally.llm.packing import pack_documents
 from skytally.llm.quality_rules import score_documents, trusted_sample
 from skytally.llm.secret_scan import scan_secrets
 from skytally.llm.sharding import shard_documents
+from skytally.llm.token_alignment import align_tokens, link_frequencies
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -102,3 +103,15 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document."""
     found = group_near_duplicates(_table(spark, folder, "documents"))
     return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public tokenizers correspond in every document."""
+    files = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(files, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        byte_file = file.read()
+    with open(os.path.join(files, "piece_bpe_32k.model"), "rb") as file:
+        piece_model = file.read()
+    aligned = align_tokens(_table(spark, folder, "documents"), byte_file, piece_model)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    return link_frequencies(aligned.select("*", digest).drop("groups"))
