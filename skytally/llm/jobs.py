@@ -23,6 +23,7 @@ from skytally.llm.quality_rules import score_documents, trusted_sample
 from skytally.llm.secret_scan import scan_secrets
 from skytally.llm.sharding import shard_documents
 from skytally.llm.token_alignment import align_tokens, link_frequencies
+from skytally.llm.vector_codes import codebook_digest, encode_vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -115,3 +116,12 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     aligned = align_tokens(_table(spark, folder, "documents"), byte_file, piece_model)
     digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
     return link_frequencies(aligned.select("*", digest).drop("groups"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Code every embedding in four bytes, with the error of its code and of its label's codes."""
+    coded, books = encode_vectors(_table(spark, folder, "embeddings"))
+    labels = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(codebook_digest(books)).alias("codebooks_sha256")
+    )
