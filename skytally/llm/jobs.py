@@ -21,6 +21,7 @@ from skytally.llm.near_dedup import group_near_duplicates
 from skytally.llm.packing import pack_documents
 from skytally.llm.quality_rules import score_documents, trusted_sample
 from skytally.llm.secret_scan import scan_secrets
+from skytally.llm.set_join import join_similar
 from skytally.llm.sharding import shard_documents
 from skytally.llm.token_alignment import align_tokens, link_frequencies
 from skytally.llm.vector_codes import codebook_digest, encode_vectors
@@ -125,3 +126,8 @@ def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
     return coded.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
         "vec_id", "code", "error", "label_error", F.lit(codebook_digest(books)).alias("codebooks_sha256")
     )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of every document among those that share most of their four-word shingles."""
+    return join_similar(_table(spark, folder, "documents"))
