@@ -1,8 +1,8 @@
-"""Aircraft rotations: the legs each aircraft flies per UTC day and its ground time."""
+"""Aircraft rotations, the legs and ground times of each aircraft, and the size of the active fleet."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.clocks import epoch_seconds
@@ -96,3 +96,35 @@ def late_aircraft_sources(prepared: DataFrame) -> DataFrame:
             F.sum("minutes").alias("late_aircraft_minutes"),
         )
     )
+
+
+#: Accuracy of fleet summaries: a standard error of 1.1 %, in at most 8 KB for each carrier and date.
+SKETCH_BITS = 13
+
+
+def store_fleet_summaries(flights: DataFrame, path: str) -> None:
+    """Store which aircraft each carrier, and all together, used on each date, as one small sketch each.
+
+    Summaries are added to those already in ``path``, so a new day costs only its
+    own flights. Aircraft counted before change nothing, so flights may come
+    again, or a date in several deliveries.
+    """
+    by_day = flights.groupingSets(
+        [["FL_DATE", "OP_UNIQUE_CARRIER"], ["FL_DATE"]], "FL_DATE", "OP_UNIQUE_CARRIER"
+    ).agg(F.hll_sketch_agg("TAIL_NUM", F.lit(SKETCH_BITS)).alias("aircraft"), F.grouping("OP_UNIQUE_CARRIER").cast("boolean").alias("all_carriers"))
+    named = by_day.withColumnsRenamed({"FL_DATE": "date", "OP_UNIQUE_CARRIER": "carrier"})
+    named.write.mode("append").parquet(path)
+
+
+def active_fleet(spark: SparkSession, path: str, days: int = 30) -> DataFrame:
+    """Distinct aircraft per carrier in the ``days`` days up to each stored date, from the summaries alone.
+
+    The row whose carrier is null counts all carriers together, each aircraft once.
+    """
+    stored = spark.read.schema("date date, carrier string, aircraft binary, all_carriers boolean").parquet(path)
+    ends = F.explode(F.sequence(F.col("date"), F.date_add("date", days - 1))).alias("end")
+    reaching = stored.select("carrier", "all_carriers", "aircraft", ends)
+    dates = stored.select(F.col("date").alias("end")).distinct()
+    merged = reaching.join(dates, "end", "left_semi").groupBy("end", "carrier", "all_carriers")
+    found = merged.agg(F.hll_sketch_estimate(F.hll_union_agg("aircraft")).alias("aircraft"))
+    return found.select(F.col("end").alias("date"), "carrier", "aircraft")

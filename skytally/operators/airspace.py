@@ -143,8 +143,8 @@ def region_occupancy(routes: DataFrame, box: Box, first_minute: int, last_minute
 
 
 def busiest_minutes(routes: DataFrame, box: Box, first_minute: int, last_minute: int, n: int = 10) -> DataFrame:
-    """The ``n`` minutes with most aircraft in the box, ties to the earlier minute."""
-    counts = occupancy_counts(TR.expand_positions(routes, first_minute, last_minute), box)
+    """The ``n`` minutes with most aircraft in the box, empty ones included; ties go to the earlier minute."""
+    counts = region_occupancy(routes, box, first_minute, last_minute)
     top = counts.orderBy(F.desc("aircraft"), F.asc("minute")).limit(n)
     w = Window.orderBy(F.desc("aircraft"), F.asc("minute"))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "minute", "aircraft").orderBy("rank")

@@ -7,9 +7,10 @@ each partition and tagged with their position; per-partition row counts,
 one small row per (partition, group), are turned into running offsets and
 broadcast back. The offsets table is bounded by partitions plus groups.
 
-The tagged rows are checkpointed to the session's checkpoint folder before
+The tagged rows are stored below the session's checkpoint folder before
 they are counted, so the counts and the numbered rows come from one
-computation even if a task is retried or the input is not repeatable.
+computation even if a task is retried or the input is not repeatable. These
+files go when the application ends.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skytally.session import scratch_folder
+
 _POS_BITS = 33
 
 
@@ -47,8 +50,10 @@ def with_dense_ids(
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_mid", _POS_BITS))
         .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1)))
-        .checkpoint(eager=True)
     )
+    path = scratch_folder(df.sparkSession, "numbered")
+    tagged.write.parquet(path)
+    tagged = df.sparkSession.read.schema(tagged.schema).parquet(path)
     source.unpersist()
     sizes = tagged.groupBy("_part", *group_cols).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.clocks import epoch_minute, epoch_seconds, local_instant, to_utc, valid_clock
 from skytally.operators.joins import DEFAULT_BROADCAST_ROWS, sized_broadcast
+from skytally.schema import PREPARED_COLUMN_NAMES
 from skytally.sources.tables import if_stored
 
 ROLES = ("ORIGIN", "DEST")
@@ -24,6 +25,9 @@ ROLES = ("ORIGIN", "DEST")
 # Partition column of the stored prepared table: the UTC date of takeoff.
 PARTITION_COLUMN = "WHEELS_OFF_UTC_DATE"
 
+# Partition column of the named prepared table: the month of the local departure date.
+MONTH_COLUMN = "FL_MONTH"
+
 # Folder inside the stored table that keeps the latest landing per takeoff date.
 # File listings skip names with a leading underscore, so it is no part of the table.
 LANDINGS = "_latest_landing"
@@ -151,6 +155,50 @@ def prepare_rejects(
     return tagged.select(reason.alias("reason"), *cols).where(F.col("reason").isNotNull())
 
 
+def _with_version(flights: DataFrame, airports: DataFrame, role: str) -> DataFrame:
+    """Add the airport row for one flight end as the struct ``{role}_VERSION``, null if none fits.
+
+    The row of the flight's sequence id is taken if there is one, otherwise the
+    version of its airport that is valid on ``FL_DATE``. An airport has few
+    versions, so they travel as one array per airport and the join stays an
+    equi-join on the airport.
+    """
+    # Latest start first, then the highest sequence id: the order in which structs compare.
+    version = F.struct(
+        "AIRPORT_START_DATE", "AIRPORT_SEQ_ID", "AIRPORT_THRU_DATE", "LATITUDE", "LONGITUDE", "UTC_LOCAL_TIME_VARIATION"
+    )
+    exact = airports.groupBy(F.col("AIRPORT_SEQ_ID").alias("_SEQ")).agg(F.max(version).alias("_EXACT"))
+    by_airport = airports.groupBy(F.col("AIRPORT_ID").alias("_AIRPORT")).agg(F.collect_set(version).alias("_VERSIONS"))
+    date = F.col("FL_DATE")
+    valid = F.filter(
+        "_VERSIONS",
+        lambda v: (v["AIRPORT_START_DATE"] <= date) & (v["AIRPORT_THRU_DATE"].isNull() | (date <= v["AIRPORT_THRU_DATE"])),
+    )
+    return (
+        flights.join(exact, F.col(f"{role}_AIRPORT_SEQ_ID") == F.col("_SEQ"), "left")
+        .join(by_airport, F.col(f"{role}_AIRPORT_ID") == F.col("_AIRPORT"), "left")
+        .withColumn(f"{role}_VERSION", F.coalesce("_EXACT", F.array_max(valid)))
+        .drop("_SEQ", "_EXACT", "_AIRPORT", "_VERSIONS")
+    )
+
+
+def rescue_unknown_airports(flights: DataFrame, airports: DataFrame) -> DataFrame:
+    """Flights dropped for an unknown airport sequence id, prepared with the version valid on their date.
+
+    Returns the columns of :func:`prepare_flights` and the sequence id of the
+    airport row used for each end. An end without a valid version has null
+    there, and in its coordinates, offset and UTC instant.
+    """
+    dropped = prepare_rejects(flights, airports).where(F.col("reason").isin("unknown_origin_airport", "unknown_dest_airport"))
+    for role in ROLES:
+        dropped = _with_version(dropped, airports, role)
+        for name in ("LATITUDE", "LONGITUDE", "UTC_LOCAL_TIME_VARIATION"):
+            dropped = dropped.withColumn(f"{role}_{name}", F.col(f"{role}_VERSION.{name}"))
+        dropped = dropped.withColumn(f"{role}_VERSION_SEQ_ID", F.col(f"{role}_VERSION.AIRPORT_SEQ_ID"))
+    timed = dropped.withColumns({"WHEELS_OFF_UTC_DATETIME": takeoff_utc(), "WHEELS_ON_UTC_DATETIME": landing_utc()})
+    return timed.select(*PREPARED_COLUMN_NAMES, "ORIGIN_VERSION_SEQ_ID", "DEST_VERSION_SEQ_ID")
+
+
 def in_window(start: dt.datetime, end: dt.datetime) -> Column:
     """Airborne during the closed window: both instants known, landing >= start, takeoff <= end."""
     off, on = F.col("WHEELS_OFF_UTC_DATETIME"), F.col("WHEELS_ON_UTC_DATETIME")
@@ -323,6 +371,41 @@ def _latest_landings(table: DataFrame) -> DataFrame:
     return table.groupBy(PARTITION_COLUMN).agg(F.max("WHEELS_ON_UTC_DATETIME").alias("latest_landing"))
 
 
+def _with_month(prepared: DataFrame) -> DataFrame:
+    return prepared.withColumn(MONTH_COLUMN, F.date_format("FL_DATE", "yyyy-MM"))
+
+
+def save_prepared_table(prepared: DataFrame, name: str, path: str | None = None) -> None:
+    """Store prepared flights as the table ``name``, partitioned by the month of ``FL_DATE``.
+
+    Replaces a table of that name. Its files lie in the warehouse, or in ``path``.
+    Rows are sorted by takeoff inside each month, so that filters on dates skip
+    row groups.
+    """
+    data = _with_month(prepared).repartitionByRange(MONTH_COLUMN, "WHEELS_OFF_UTC_DATETIME")
+    writer = data.sortWithinPartitions(MONTH_COLUMN, "WHEELS_OFF_UTC_DATETIME").write.mode("overwrite").partitionBy(MONTH_COLUMN)
+    (writer.option("path", path) if path else writer).format("parquet").saveAsTable(name)
+
+
+def replace_month(prepared: DataFrame, name: str, month: str) -> None:
+    """Replace the flights of one month (``yyyy-MM`` of ``FL_DATE``) in the table ``name``.
+
+    Rows of ``prepared`` with another month are ignored. Only the month's own
+    files are rewritten; if no row is left for it, the month becomes empty. The
+    same correction may run again.
+    """
+    rows = _with_month(prepared).where(F.col(MONTH_COLUMN) == month).select(*PREPARED_COLUMN_NAMES)
+    rows = rows.repartitionByRange("WHEELS_OFF_UTC_DATETIME").sortWithinPartitions("WHEELS_OFF_UTC_DATETIME")
+    prepared.sparkSession.sql(
+        f"INSERT OVERWRITE TABLE {name} PARTITION ({MONTH_COLUMN} = '{month}') SELECT * FROM {{rows}}", rows=rows
+    )
+
+
+def read_prepared_table(spark: SparkSession, name: str) -> DataFrame:
+    """The prepared flights stored as the table ``name``."""
+    return spark.table(name).select(*PREPARED_COLUMN_NAMES)
+
+
 def write_prepared_csv(prepared: DataFrame, path: str, single_file: bool = False) -> None:
     """A CSV copy of the prepared flights with a header; one part only on request."""
     data = prepared.repartition(1) if single_file else prepared

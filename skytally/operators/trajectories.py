@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.clocks import epoch_minute, minute_date, minute_label, time_parts
@@ -86,14 +86,15 @@ def route_order() -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in names]
 
 
-def number_routes(routes: DataFrame, group_cols: tuple[str, ...] = ()) -> DataFrame:
+def number_routes(routes: DataFrame, group_cols: tuple[str, ...] = (), keep: tuple[str, ...] = ()) -> DataFrame:
     """Give routes dense ``flight_id`` values 1..N in flight-key order.
 
     With ``group_cols`` the numbering restarts for each group (the first
-    column identifies the group; the others travel along).
+    column identifies the group; the others travel along). ``keep`` names
+    further columns to return.
     """
     ided = with_dense_ids(routes, route_order(), "flight_id", group_cols=group_cols[:1])
-    return ided.select(*group_cols, *ROUTE_COLUMNS)
+    return ided.select(*group_cols, *ROUTE_COLUMNS, *keep)
 
 
 def with_route_exports(routes: DataFrame) -> DataFrame:
@@ -130,9 +131,14 @@ def _long_enough(prepared: DataFrame, min_minutes: int) -> DataFrame:
     return prepared.where(off.isNotNull() & on.isNotNull() & (airborne_minutes() >= min_minutes))
 
 
-def all_routes(prepared: DataFrame, min_minutes: int = 10) -> DataFrame:
-    """Numbered route records of every prepared flight with both instants and enough airtime."""
-    return number_routes(route_records(_long_enough(prepared, min_minutes)))
+def all_routes(prepared: DataFrame, min_minutes: int = 10, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Numbered route records of every prepared flight with both instants and enough airtime.
+
+    ``keep`` names further columns of ``prepared`` to return.
+    """
+    flights = _long_enough(prepared, min_minutes)
+    extra = [c for c in keep if c not in FLIGHT_KEY]
+    return number_routes(flights.select(*route_record_columns(), *extra), keep=keep)
 
 
 def by_takeoff(routes: DataFrame) -> DataFrame:
@@ -276,6 +282,45 @@ def with_utc_date(positions: DataFrame) -> DataFrame:
     return positions.withColumn("utc_date", minute_date(F.col("minute")))
 
 
+def airborne_by_minute(prepared: DataFrame, min_minutes: int = 10) -> DataFrame:
+    """Aircraft in the air, takeoffs and landings in every minute of each UTC date with traffic.
+
+    A flight changes the number in the air twice: in the minute it takes off and
+    in the one after it lands. So two small events for each flight, summed by
+    minute, replace its positions. Each date then adds up its own minutes, from
+    the balance of the dates before it.
+    """
+    flights = _long_enough(prepared, min_minutes).select(
+        epoch_minute(F.col("WHEELS_OFF_UTC_DATETIME")).alias("off"), epoch_minute(F.col("WHEELS_ON_UTC_DATETIME")).alias("on")
+    )
+
+    def event(minute: Column, change: int, takeoffs: int, landings: int) -> Column:
+        counts = {"change": change, "takeoffs": takeoffs, "landings": landings}
+        return F.struct(minute.alias("minute"), *[F.lit(n).alias(name) for name, n in counts.items()])
+
+    off, on = F.col("off"), F.col("on")
+    events = flights.select(F.inline(F.array(event(off, 1, 1, 0), event(on, 0, 0, 1), event(on + 1, -1, 0, 0))))
+    sums = [F.sum(c).alias(c) for c in ("change", "takeoffs", "landings")]
+    day = F.floor(F.col("minute") / 1440).alias("day")
+    by_minute = events.groupBy("minute").agg(*sums).select(day, "*")
+    # One row for each date, so this window stays small however many flights there are.
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    balance = by_minute.groupBy("day").agg(F.sum("change").alias("change"))
+    balance = balance.select("day", F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("before"))
+    dates = flights.select(F.explode(F.sequence(F.floor(off / 1440), F.floor(on / 1440))).alias("day")).distinct()
+    minutes = dates.join(balance, "day", "left").select(
+        "day", F.coalesce("before", F.lit(0)).alias("before"), F.explode(F.sequence(F.lit(0), F.lit(1439))).alias("of_day")
+    )
+    minutes = minutes.select("day", "before", (F.col("day") * 1440 + F.col("of_day")).alias("minute"))
+    so_far = Window.partitionBy("day").orderBy("minute")
+    return minutes.join(by_minute.drop("day"), "minute", "left").select(
+        "minute",
+        (F.col("before") + F.sum(F.coalesce("change", F.lit(0))).over(so_far)).alias("aircraft"),
+        F.coalesce("takeoffs", F.lit(0)).alias("takeoffs"),
+        F.coalesce("landings", F.lit(0)).alias("landings"),
+    )
+
+
 def density_grid(prepared: DataFrame, min_minutes: int = 10) -> DataFrame:
     """Traffic of every one-degree cell: aircraft minutes, flights and the busiest minute.
 

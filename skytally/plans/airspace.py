@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally.operators import airspace as A
-from skytally.operators.trajectories import airborne_routes, python_minute
+from skytally.operators.crossings import box_crossings
+from skytally.operators.trajectories import airborne_routes, all_routes, python_minute
 from skytally.plans.prepare import DAY_END, DAY_START, PREPARE_FLIGHTS_SQL, prepared, prepared_near
 from skytally.plans.trajectories import (
     _ARC_SQL,
@@ -88,6 +89,14 @@ def airspace_view_traffic(spark: SparkSession, folder: str, exports: str | None
     return reduce(DataFrame.unionByName, stored)
 
 
+def airspace_crossings(spark: SparkSession, folder: str) -> DataFrame:
+    """When each flight of the whole data set enters and leaves each stored airspace box."""
+    routes = all_routes(prepared(spark, folder), keep=("OP_UNIQUE_CARRIER",)).withColumnsRenamed(
+        {"OP_UNIQUE_CARRIER": "carrier", "origin_airport": "origin", "destination_airport": "destination"}
+    )
+    return box_crossings(routes, read_airspace_views(spark, folder), keep=("carrier", "origin", "destination"))
+
+
 # Reference SQL (DuckDB).
 
 _BOX = "latitude BETWEEN 36 AND 42 AND longitude BETWEEN -110 AND -101"
@@ -122,8 +131,9 @@ GROUP BY s.minute
 
 BUSIEST_REGION_MINUTES_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY aircraft DESC, minute) AS INTEGER) AS rank, minute, aircraft
-FROM (SELECT minute, CAST(count(*) AS BIGINT) AS aircraft FROM ({WINDOW_POSITIONS_SQL}) p
-      WHERE latitude BETWEEN 23 AND 50 AND longitude BETWEEN -127 AND -65 GROUP BY minute) c
+FROM (SELECT m.minute, count(p.minute) AS aircraft FROM (SELECT unnest(range({_M_START}, {_M_END} + 1)) AS minute) m
+      LEFT JOIN (SELECT minute FROM ({WINDOW_POSITIONS_SQL}) q
+                 WHERE latitude BETWEEN 23 AND 50 AND longitude BETWEEN -127 AND -65) p USING (minute) GROUP BY m.minute) c
 ORDER BY rank LIMIT 10
 """
 

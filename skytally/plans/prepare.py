@@ -5,15 +5,16 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skytally.operators import prepare as PR
 from skytally.operators.aircraft import aircraft_daily_legs as daily_legs
-from skytally.operators.aircraft import late_aircraft_sources
+from skytally.operators.aircraft import active_fleet, late_aircraft_sources, store_fleet_summaries
 from skytally.schema import PREPARED_COLUMN_NAMES
 from skytally.session import scratch_folder
 from skytally.sources import feed as FD
 from skytally.sources.files import read_airports_csv, read_export_lines
-from skytally.sources.tables import read_airports, read_flights
+from skytally.sources.tables import read_airports, read_feed_lines, read_flights
 
 # The trajectory job's standard window: one UTC day.
 DAY_START = dt.datetime(2019, 4, 10, 0, 0, 0)
@@ -64,11 +65,55 @@ def airport_reference_problems(spark: SparkSession, folder: str) -> DataFrame:
     return PR.airport_reference_problems(read_flights(spark, folder), read_airports(spark, folder))
 
 
+def rescue_unknown_airport_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights dropped for an unknown airport id, prepared with the airport version valid on their date.
+
+    Prints how many flights found both airports and how many still lack one.
+    """
+    rescued = PR.rescue_unknown_airports(read_flights(spark, folder), read_airports(spark, folder))
+    lacking = F.col("ORIGIN_VERSION_SEQ_ID").isNull() | F.col("DEST_VERSION_SEQ_ID").isNull()
+    counts = rescued.agg(F.count_if(~lacking).alias("rescued"), F.count_if(lacking).alias("lacking")).first()
+    print(f"Flights rescued: {counts['rescued']}")
+    print(f"Flights that still lack an airport: {counts['lacking']}")
+    return rescued
+
+
+def correct_prepared_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the prepared flights as ``prepared_data``, then replace April 2019 by the flights of the export lines.
+
+    The table is read back by its name; rejected lines are stored beside its files.
+    """
+    out = scratch_folder(spark, "named-table")
+    PR.save_prepared_table(prepared(spark, folder), "prepared_data", f"{out}/table")
+    correct_month(read_feed_lines(spark, folder), read_airports(spark, folder), "prepared_data", "2019-04", out)
+    return PR.read_prepared_table(spark, "prepared_data")
+
+
+def correct_month(lines: DataFrame, airports: DataFrame, table: str, month: str, output: str) -> None:
+    """Replace one month of a named prepared table by the flights of corrected export lines.
+
+    The lines are parsed once and stored below ``output`` by status, the
+    rejected ones with their reasons as ``feed_rejects``.
+    """
+    flights = FD.parsed_flights(FD.store_lines(FD.annotate_lines(lines), output)).drop("source_file", "source_line")
+    PR.replace_month(PR.prepare_flights(flights, airports), table, month)
+
+
 def aircraft_daily_legs(spark: SparkSession, folder: str) -> DataFrame:
     """Legs of each aircraft per UTC day, in order, with ground time between them."""
     return daily_legs(prepared(spark, folder))
 
 
+def active_fleet_by_day(spark: SparkSession, folder: str, summaries: str | None = None) -> DataFrame:
+    """Aircraft that each carrier, and all together, used in the 30 days up to each date.
+
+    Stores one summary for each carrier and date in ``summaries`` and answers from these.
+    """
+    path = summaries or scratch_folder(spark, "fleet")
+    store_fleet_summaries(read_flights(spark, folder), path)
+    return active_fleet(spark, path)
+
+
 def late_aircraft_delay_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Late-aircraft minutes by the departure airport of the flight before the delay began."""
     return late_aircraft_sources(prepared(spark, folder))
@@ -103,10 +148,7 @@ def prepare_export_files(spark: SparkSession, exports: str, airports: str, outpu
     Every line is parsed once and stored below ``output``: ``lines`` by status,
     ``rejects`` with their reasons, and the prepared flights as ``table`` and ``csv``.
     """
-    annotated = FD.annotate_lines(read_export_lines(spark, exports))
-    annotated.write.mode("overwrite").partitionBy("status").parquet(f"{output}/lines")
-    lines = spark.read.schema(annotated.schema).parquet(f"{output}/lines")
-    FD.feed_rejects(lines).write.mode("overwrite").parquet(f"{output}/rejects")
+    lines = FD.store_lines(FD.annotate_lines(read_export_lines(spark, exports)), output, "rejects")
     flights = FD.parsed_flights(lines).drop("source_file", "source_line")
     return prepare_job(flights, read_airports_csv(spark, airports), f"{output}/table", f"{output}/csv")
 
@@ -244,3 +286,32 @@ FROM s LEFT JOIN f o ON o.TAIL_NUM = s.TAIL_NUM AND o.n = s.source
 WHERE s.LATE_AIRCRAFT_DELAY > 0
 GROUP BY o.ORIGIN
 """
+
+_VERSION_SQL = """
+  LEFT JOIN (SELECT DISTINCT * FROM airports) {e}x ON {e}x.AIRPORT_SEQ_ID = f.{role}_AIRPORT_SEQ_ID
+  LEFT JOIN LATERAL (
+    SELECT * FROM airports a WHERE a.AIRPORT_ID = f.{role}_AIRPORT_ID AND a.AIRPORT_START_DATE <= f.FL_DATE
+      AND (a.AIRPORT_THRU_DATE IS NULL OR f.FL_DATE <= a.AIRPORT_THRU_DATE)
+    ORDER BY a.AIRPORT_START_DATE DESC, a.AIRPORT_SEQ_ID DESC LIMIT 1) {e}v ON TRUE
+"""
+
+# The airport rows that serve each flight dropped for an unknown airport id.
+RESCUED_VERSIONS_SQL = f"""
+SELECT f.FL_DATE, f.OP_UNIQUE_CARRIER, f.OP_CARRIER_FL_NUM, f.ORIGIN, f.DEST, f.WHEELS_OFF,
+  coalesce(ox.AIRPORT_SEQ_ID, ov.AIRPORT_SEQ_ID) AS ORIGIN_VERSION_SEQ_ID,
+  coalesce(dx.AIRPORT_SEQ_ID, dv.AIRPORT_SEQ_ID) AS DEST_VERSION_SEQ_ID,
+  CASE WHEN ox.AIRPORT_SEQ_ID IS NULL THEN ov.LATITUDE ELSE ox.LATITUDE END AS ORIGIN_LATITUDE,
+  CASE WHEN dx.AIRPORT_SEQ_ID IS NULL THEN dv.LONGITUDE ELSE dx.LONGITUDE END AS DEST_LONGITUDE
+FROM ({PREPARE_REJECTS_SQL}) f
+{_VERSION_SQL.format(role="ORIGIN", e="o")} {_VERSION_SQL.format(role="DEST", e="d")}
+WHERE reason IN ('unknown_origin_airport', 'unknown_dest_airport')
+"""
+
+# Exact numbers of aircraft in the 30 days up to each date.
+ACTIVE_FLEET_BY_DAY_SQL = """
+SELECT d.FL_DATE AS date, f.OP_UNIQUE_CARRIER AS carrier, count(DISTINCT f.TAIL_NUM) AS aircraft
+FROM (SELECT DISTINCT FL_DATE FROM flight_records) d
+JOIN (SELECT DISTINCT FL_DATE, OP_UNIQUE_CARRIER, TAIL_NUM FROM flight_records) f
+  ON f.FL_DATE BETWEEN d.FL_DATE - 29 AND d.FL_DATE
+GROUP BY GROUPING SETS ((d.FL_DATE, f.OP_UNIQUE_CARRIER), (d.FL_DATE))
+"""

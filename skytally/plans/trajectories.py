@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.operators import trajectories as TR
+from skytally.operators.encounters import close_encounters as find_encounters
 from skytally.operators.joins import sized_broadcast
 from skytally.plans.prepare import DAY_END, DAY_START, PREPARE_FLIGHTS_SQL, prepared, prepared_near
 from skytally.session import scratch_folder
@@ -87,6 +88,16 @@ def airspace_density_grid(spark: SparkSession, folder: str) -> DataFrame:
     return TR.density_grid(prepared(spark, folder))
 
 
+def airborne_by_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Aircraft in the air, takeoffs and landings for every minute of each date with traffic."""
+    return TR.airborne_by_minute(prepared(spark, folder))
+
+
+def close_encounters(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of flights whose ground tracks come within five nautical miles in one minute."""
+    return find_encounters(prepared(spark, folder))
+
+
 def scale_window_job(
     prepared_flights: DataFrame, start: dt.datetime, end: dt.datetime, output_folder: str
 ) -> DataFrame:
@@ -269,3 +280,17 @@ SELECT flight_id, origin_airport || '->' || destination_airport AS airport_tag,
   origin_state || '->' || destination_state AS state_tag, tail_number AS tail_tag
 FROM ({ROUTES_SQL}) r
 """
+
+# Aircraft in the air for every minute, counted over each flight's whole time.
+AIRBORNE_BY_MINUTE_SQL = f"""
+WITH f AS (
+  SELECT * FROM (SELECT {_EM.format(t="WHEELS_OFF_UTC_DATETIME")} AS off, {_EM.format(t="WHEELS_ON_UTC_DATETIME")} AS landed
+    FROM ({PREPARE_FLIGHTS_SQL}) p WHERE WHEELS_OFF_UTC_DATETIME IS NOT NULL AND WHEELS_ON_UTC_DATETIME IS NOT NULL) t
+  WHERE landed - off >= 10),
+air AS (SELECT minute, count(*) AS n FROM (SELECT unnest(range(off, landed + 1)) AS minute FROM f) m GROUP BY minute),
+spine AS (SELECT day * 1440 + unnest(range(0, 1440)) AS minute FROM (SELECT DISTINCT minute // 1440 AS day FROM air) d)
+SELECT minute, coalesce(n, 0) AS aircraft, coalesce(o, 0) AS takeoffs, coalesce(l, 0) AS landings FROM spine
+LEFT JOIN air USING (minute)
+LEFT JOIN (SELECT off AS minute, count(*) AS o FROM f GROUP BY off) x USING (minute)
+LEFT JOIN (SELECT landed AS minute, count(*) AS l FROM f GROUP BY landed) y USING (minute)
+"""

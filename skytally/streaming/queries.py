@@ -44,6 +44,12 @@ def streaming_region_occupancy(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def streaming_hourly_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """Delays of each departure hour, published once as flight records arrive, with the records set aside."""
+    ck, out = _run_folder(spark, "hourly-delays")
+    return J.run_hourly_delays(spark, folder, ck, out, pattern="flight_records.parquet", complete=True)
+
+
 def incremental_prepare_flights(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the export lines into a prepared table as they arrive, resumable."""
     root = scratch_folder(spark, "ingest")

@@ -5,9 +5,11 @@ import re
 from pyspark.sql import functions as F
 
 from skytally.operators import delays as D
+from skytally.operators import trajectories as TR
 from skytally.plans import airspace as AP
 from skytally.plans import feed as FP
 from skytally.plans import trajectories as TP
+from skytally.plans.prepare import DAY_END, DAY_START
 from skytally.sources.tables import read_flights
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
@@ -40,7 +42,8 @@ def test_trajectory_and_airspace_plans_stay_in_the_jvm(spark, odd):
     for df in (TP.window_positions(spark, odd), AP.traffic_classes(spark, odd), TP.minute_frames(spark, odd)):
         plan = _plan(df)
         _no_python(plan)
-    assert "Generate" in _plan(TP.window_positions(spark, odd))
+    routes = TP.day_routes(spark, odd)
+    assert "Generate" in _plan(TR.window_positions(routes, DAY_START, DAY_END))
 
 
 def test_feed_parsing_stays_in_the_jvm(spark, odd):

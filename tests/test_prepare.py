@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from skytally.functions.clocks import epoch_minute, local_instant, to_utc
 from skytally.operators import prepare as PR
+from skytally.operators.aircraft import active_fleet, store_fleet_summaries
 from skytally.plans import prepare as P
+from skytally.sources import feed as FD
+from skytally.sources.tables import read_airports, read_feed_lines, read_flights
 from tests.conftest import duck, rows_equal
 
 
@@ -138,3 +141,69 @@ def test_prepare_job_writes_table_and_csv(spark, odd, workdir, capsys):
     rows_equal(stored.select(*PR.prepare_flights(flights, airports).columns).collect(), PR.prepare_flights(flights, airports).collect())
     back = spark.read.option("header", True).csv(f"{workdir}/csv")
     assert back.count() == stored.count()
+
+
+def test_rescued_flights_use_the_version_of_their_date(spark, sf001, odd):
+    for folder in (sf001, odd):
+        got = P.rescue_unknown_airport_flights(spark, folder)
+        names = [
+            "FL_DATE", "OP_UNIQUE_CARRIER", "OP_CARRIER_FL_NUM", "ORIGIN", "DEST", "WHEELS_OFF",
+            "ORIGIN_VERSION_SEQ_ID", "DEST_VERSION_SEQ_ID", "ORIGIN_LATITUDE", "DEST_LONGITUDE",
+        ]
+        rows_equal(got.select(*names).collect(), duck(folder, P.RESCUED_VERSIONS_SQL))
+
+
+def test_rescue_prefers_the_latest_valid_version(spark, odd):
+    flights = read_flights(spark, odd).where("AIR_TIME is not null and WHEELS_OFF = 1000 or WHEELS_OFF = 1001").limit(1)
+    flights = flights.withColumn("FL_DATE", F.lit("2019-04-10").cast("date")).withColumns(
+        {c: F.lit(v) for c, v in {"ORIGIN_AIRPORT_ID": 1, "ORIGIN_AIRPORT_SEQ_ID": 19, "DEST_AIRPORT_ID": 2, "DEST_AIRPORT_SEQ_ID": 29}.items()}
+    ).withColumns({"WHEELS_OFF": F.lit(1000), "WHEELS_ON": F.lit(1200), "AIR_TIME": F.lit(100.0)})
+    # Made-up versions: ended, two valid from one day on, one that starts later; the second airport has none that is valid.
+    rows = [
+        (10, 1, "2010-01-01", "2019-04-09", 1.0), (11, 1, "2018-01-01", "2019-04-10", 2.0), (12, 1, "2018-01-01", None, 3.0),
+        (12, 1, "2018-01-01", None, 3.0), (13, 1, "2019-04-11", None, 4.0), (20, 2, "2020-01-01", None, 5.0),
+    ]
+    airports = spark.createDataFrame(rows, "AIRPORT_SEQ_ID int, AIRPORT_ID int, s string, t string, LATITUDE double").selectExpr(
+        "AIRPORT_SEQ_ID", "AIRPORT_ID", "date(s) AIRPORT_START_DATE", "date(t) AIRPORT_THRU_DATE", "LATITUDE", "LATITUDE LONGITUDE",
+        "-500 UTC_LOCAL_TIME_VARIATION",
+    )
+    [row] = PR.rescue_unknown_airports(flights, airports).collect()
+    assert (row["ORIGIN_VERSION_SEQ_ID"], row["ORIGIN_LATITUDE"]) == (12, 3.0)
+    assert row["WHEELS_OFF_UTC_DATETIME"] == dt.datetime(2019, 4, 10, 15) and row["WHEELS_ON_UTC_DATETIME"] is None
+    assert row["DEST_VERSION_SEQ_ID"] is None and row["DEST_LONGITUDE"] is None
+
+
+def test_a_correction_replaces_its_month_alone(spark, odd, workdir):
+    flights = P.prepared(spark, odd)
+    PR.save_prepared_table(flights, "corrected_flights", f"{workdir}/table")
+    rows_equal(PR.read_prepared_table(spark, "corrected_flights").collect(), flights.collect())
+    april = flights.where("date_trunc('month', FL_DATE) = '2019-04-01'")
+    correction = april.where("WHEELS_OFF < 1200").union(flights.where("MONTH = 7"))
+    want = flights.exceptAll(april).unionAll(april.where("WHEELS_OFF < 1200")).collect()
+    for _ in range(2):  # the same correction twice
+        PR.replace_month(correction, "corrected_flights", "2019-04")
+        rows_equal(PR.read_prepared_table(spark, "corrected_flights").collect(), want)
+    PR.replace_month(correction.limit(0), "corrected_flights", "2019-04")
+    rows_equal(PR.read_prepared_table(spark, "corrected_flights").collect(), flights.exceptAll(april).collect())
+    spark.sql("DROP TABLE corrected_flights")
+
+
+def test_month_correction_from_export_lines(spark, odd):
+    got = P.correct_prepared_month(spark, odd)
+    parsed = FD.parsed_flights(FD.annotate_lines(read_feed_lines(spark, odd))).drop("source_file", "source_line")
+    april = "date_trunc('month', FL_DATE) = '2019-04-01'"
+    want = P.prepared(spark, odd).where(f"NOT {april}").unionAll(PR.prepare_flights(parsed, read_airports(spark, odd)).where(april))
+    rows_equal(got.collect(), want.collect())
+
+
+def test_active_fleet_from_daily_summaries(spark, odd, workdir):
+    exact = {(r[0], r[1]): r[2] for r in duck(odd, P.ACTIVE_FLEET_BY_DAY_SQL)}
+    flights = read_flights(spark, odd)
+    # Deliveries that overlap: the second half comes with flights that were counted before.
+    store_fleet_summaries(flights.where("MONTH <= 7"), f"{workdir}/fleet")
+    store_fleet_summaries(flights.where("MONTH >= 6"), f"{workdir}/fleet")
+    got = {(r["date"], r["carrier"]): r["aircraft"] for r in active_fleet(spark, f"{workdir}/fleet").collect()}
+    assert got.keys() == exact.keys()
+    off = [abs(got[k] - n) for k, n in exact.items()]
+    assert sum(o > max(1, 0.05 * n) for o, n in zip(off, exact.values())) <= len(off) / 100
+    assert all(o <= max(2, 0.1 * n) for o, n in zip(off, exact.values()))
