@@ -90,15 +90,15 @@ def corpus_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def default_tokenizer() -> str:
-    """The ranks of the byte-level BPE tokenizer in the folder that TOKENIZER_DIR names."""
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), encoding="utf-8") as file:
+def byte_tokenizer_file() -> str:
+    """The byte-level BPE tokenizer (JSON) in the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         return file.read()
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens."""
-    return pack_documents(_table(spark, folder, "documents"), default_tokenizer())
+    return pack_documents(_table(spark, folder, "documents"), byte_tokenizer_file())
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,12 +109,9 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two public tokenizers correspond in every document."""
-    files = os.environ["TOKENIZER_DIR"]
-    with open(os.path.join(files, "byte_bpe_50k.json"), encoding="utf-8") as file:
-        byte_file = file.read()
-    with open(os.path.join(files, "piece_bpe_32k.model"), "rb") as file:
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         piece_model = file.read()
-    aligned = align_tokens(_table(spark, folder, "documents"), byte_file, piece_model)
+    aligned = align_tokens(_table(spark, folder, "documents"), byte_tokenizer_file(), piece_model)
     digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
     return link_frequencies(aligned.select("*", digest).drop("groups"))
 

@@ -9,45 +9,33 @@ that one in logarithmic time.
 
 from __future__ import annotations
 
-import base64
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm.rows import stored, whole_text
+from skytally.llm.tokens import byte_tokenizer
 
 SEQUENCE = 2048
 END_OF_TEXT = 1
 GROUP_PIECES = 20_000
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
-#: How this kind of byte-level BPE splits a text before it merges bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-@lru_cache(maxsize=1)
-def _encoding(ranks: str) -> tiktoken.Encoding:
-    """The tokenizer of a rank file; a worker builds it once for all its tasks."""
-    pairs = (line.split() for line in ranks.splitlines() if line)
-    merges = {base64.b64decode(token): int(rank) for token, rank in pairs}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
-
-
-def pieces(documents: DataFrame, ranks: str, sequence: int = SEQUENCE) -> DataFrame:
+def pieces(documents: DataFrame, tokenizer: str, sequence: int = SEQUENCE) -> DataFrame:
     """Cut every row's ids, closed by END_OF_TEXT, into pieces of at most ``sequence``."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = _encoding(ranks)
+        encoding = byte_tokenizer(tokenizer, True)
         end = np.array([END_OF_TEXT], dtype="<u4").tobytes()
         for batch in batches:
             out = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.array(encoding.encode_ordinary(text), dtype="<u4").tobytes() + end
+                ids = np.array(encoding.encode(text), dtype="<u4").tobytes() + end
                 for at in range(0, len(ids), 4 * sequence):
                     piece = ids[at : at + 4 * sequence]
                     out.append((doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4))
@@ -80,16 +68,16 @@ def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray
 
 
 def pack_documents(
-    documents: DataFrame, ranks: str, sequence: int = SEQUENCE, group_pieces: int = GROUP_PIECES
+    documents: DataFrame, tokenizer: str, sequence: int = SEQUENCE, group_pieces: int = GROUP_PIECES
 ) -> DataFrame:
     """Place every token of every row of ``documents`` (``doc_id``, ``text``) in one sequence.
 
-    ``ranks`` is the text of a byte-level BPE rank file. Returns one
-    row per piece: its document and place there, its checksum, its sequence and
+    ``tokenizer`` is the JSON text of a byte-level BPE tokenizer; its special
+    tokens are found in texts, as its library does. Returns one row per piece: its document and place there, its checksum, its sequence and
     the offset there. A null or empty text is one END_OF_TEXT. Repeated rows
     are packed as often as they occur. Other columns are ignored.
     """
-    cut = stored(pieces(documents, ranks, sequence).withColumn("piece", F.monotonically_increasing_id()))
+    cut = stored(pieces(documents, tokenizer, sequence).withColumn("piece", F.monotonically_increasing_id()))
     groups = max(1, -(-cut.count() // group_pieces))
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:

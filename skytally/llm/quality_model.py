@@ -24,7 +24,7 @@ from skytally.llm.rows import stored, whole_text
 
 #: Labelled rows the model learns from, at most; more of them no longer change it much.
 MAX_LABELLED = 10_000
-#: Tasks that gather word vectors from those rows; each sends the driver 4 MB.
+#: Tasks that gather word vectors from those rows; each passes on 4 MB.
 FIT_TASKS = 8
 ROWS = 1 << 14
 SIZE = 64
@@ -123,6 +123,15 @@ def _train(x: np.ndarray, y: np.ndarray, rounds: int = 400) -> tuple[np.ndarray,
     return tuple(layers)
 
 
+def _added(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The word vectors of all tasks, summed."""
+    total = np.zeros(ROWS * SIZE, dtype=np.int32)
+    for batch in batches:
+        for part in batch["sums"]:
+            total += np.frombuffer(part, dtype=np.int32)
+    yield pd.DataFrame({"sums": [total.tobytes()]})
+
+
 def _temperature(logits: np.ndarray, y: np.ndarray) -> float:
     """The divisor of the logits that makes the labels likeliest."""
     sign = np.where(y == 1, -1.0, 1.0)
@@ -130,6 +139,30 @@ def _temperature(logits: np.ndarray, y: np.ndarray) -> float:
     return float(tried[np.argmin([np.logaddexp(0, sign * logits / t).mean() for t in tried])])
 
 
+def _learned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Train on the pooled texts of the labelled sample, which one task holds easily.
+
+    Only the weights leave the task: mean and deviation of the inputs, then the layers.
+    """
+    none = pd.DataFrame({"doc_id": [], "quality": [], "pooled": []})
+    got = pd.concat([none, *batches]).sort_values(["doc_id", "pooled"])
+    layers = np.zeros((POOLED, HIDDEN)), np.zeros(HIDDEN), np.zeros(HIDDEN), np.zeros(1)
+    centre, scale, temperature = np.zeros(POOLED), np.ones(POOLED), 1.0
+    if len(got):
+        x = np.frombuffer(b"".join(got["pooled"])).reshape(len(got), -1)
+        y = (got["quality"].to_numpy() == 1).astype(float)
+        centre, scale = x.mean(0), x.std(0) + 1e-6
+        aside = np.array([zlib.crc32(b"calibrate %d" % i) % 5 == 0 for i in got["doc_id"].astype("int64")])
+        if aside.all():
+            aside[:] = False
+        layers = _train((x[~aside] - centre) / scale, y[~aside])
+        if aside.any():
+            logits = QualityModel(np.empty(0), centre, scale, layers, 1.0).logits(x[aside])
+            temperature = _temperature(logits, y[aside])
+    weights = np.concatenate([w.ravel() for w in (centre, scale, *layers)])
+    yield pd.DataFrame({"weights": [weights.tobytes()], "temperature": [temperature]})
+
+
 def held_out():
     """True for the third of documents whose labels are never learned from."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
@@ -154,10 +187,9 @@ def fit(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLE
         texts.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id"))
         .select("doc_id", "text", "quality")
     )
-    sums = np.zeros((ROWS, SIZE))
-    tasks = sample.select("text").coalesce(FIT_TASKS)
-    for part in tasks.mapInPandas(_context_sums, "sums binary").toPandas()["sums"]:
-        sums += np.frombuffer(part, dtype=np.int32).reshape(ROWS, SIZE)
+    parts = sample.select("text").coalesce(FIT_TASKS).mapInPandas(_context_sums, "sums binary")
+    total = parts.repartition(1).mapInPandas(_added, "sums binary").first()
+    sums = np.frombuffer(total["sums"] if total else bytes(4 * ROWS * SIZE), dtype=np.int32).reshape(ROWS, SIZE)
     vectors = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)
 
     def pool(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -166,21 +198,14 @@ def fit(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLE
             pooled = [_pooled(t, vectors, rows).tobytes() for t in b["text"]]
             yield pd.DataFrame({"doc_id": b["doc_id"], "quality": b["quality"], "pooled": pooled})
 
-    got = sample.mapInPandas(pool, "doc_id long, quality int, pooled binary").toPandas().sort_values(["doc_id", "pooled"])
-    blank = (np.zeros((POOLED, HIDDEN)), np.zeros(HIDDEN), np.zeros(HIDDEN), np.zeros(1))
-    if got.empty:
-        return QualityModel(vectors, np.zeros(POOLED), np.ones(POOLED), blank, 1.0)
-    x = np.frombuffer(b"".join(got["pooled"])).reshape(len(got), -1)
-    y = (got["quality"].to_numpy() == 1).astype(float)
-    centre, scale = x.mean(0), x.std(0) + 1e-6
-    aside = np.array([zlib.crc32(b"calibrate %d" % i) % 5 == 0 for i in got["doc_id"]])
-    if aside.all():
-        aside[:] = False
-    layers = _train((x[~aside] - centre) / scale, y[~aside])
-    model = QualityModel(vectors, centre, scale, layers, 1.0)
-    if aside.any():
-        model.temperature = _temperature(model.logits(x[aside]), y[aside])
-    return model
+    pooled = sample.mapInPandas(pool, "doc_id long, quality int, pooled binary").repartition(1)
+    found = pooled.mapInPandas(_learned, "weights binary, temperature double").first()
+    learned = found or next(_learned(iter(()))).iloc[0]
+    weights = np.frombuffer(learned["weights"])
+    shapes = (POOLED,), (POOLED,), (POOLED, HIDDEN), (HIDDEN,), (HIDDEN,), (1,)
+    ends = np.cumsum([np.prod(shape) for shape in shapes])
+    centre, scale, *layers = (w.reshape(shape) for w, shape in zip(np.split(weights, ends[:-1]), shapes))
+    return QualityModel(vectors, centre, scale, tuple(layers), learned["temperature"])
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:

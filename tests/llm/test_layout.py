@@ -8,7 +8,6 @@ import numpy as np
 import corpus_pipeline
 from skytally.llm import quality_model
 from skytally.llm.html_text import extract_text, visible_text
-from skytally.llm.jobs import default_tokenizer
 from skytally.llm.packing import first_fit_decreasing, pack_documents
 from skytally.llm.sharding import shard_documents
 from tests.llm.conftest import prose
@@ -80,11 +79,10 @@ def test_first_fit_decreasing_matches_a_plain_search():
 
 
 def test_packed_ids_are_whole(spark, odd_documents, no_documents, odd_rows, tokenizer):
-    """The ids are those of the same vocabulary in another library."""
+    """The ids are those of the tokenizer's own library, special tokens and endless blanks included."""
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_str(tokenizer)
-    plain.encode_special_tokens = True
     spaces = [(500 + i, t, *odd_rows[0][2:]) for i, t in enumerate(["a   b  c \n d ", "  x", "x  ", " \n \n y's 12 ", "  z   <|endoftext|>"])]
     rows = odd_rows + spaces
     want = defaultdict(int)
@@ -93,7 +91,7 @@ def test_packed_ids_are_whole(spark, odd_documents, no_documents, odd_rows, toke
         for at in range(0, len(ids), 64):
             want[doc_id, at, zlib.crc32(ids[at : at + 64].tobytes())] += 1
     documents = spark.createDataFrame(rows, odd_documents.schema)
-    got, used = pack_documents(documents, default_tokenizer(), sequence=64, group_pieces=200).collect(), defaultdict(list)
+    got, used = pack_documents(documents, tokenizer, sequence=64, group_pieces=200).collect(), defaultdict(list)
     for r in got:
         want[r["doc_id"], r["start"], r["ids_crc32"]] -= 1
         used[r["sequence_id"]].append((r["offset"], r["offset"] + r["length"]))
@@ -102,7 +100,7 @@ def test_packed_ids_are_whole(spark, odd_documents, no_documents, odd_rows, toke
         spans.sort()
         assert spans[0][0] == 0 and spans[-1][1] <= 64 and all(a[1] == b[0] for a, b in zip(spans, spans[1:]))
     assert sum(r["length"] for r in got) > 0.97 * 64 * len(used)
-    assert pack_documents(no_documents, default_tokenizer()).count() == 0
+    assert pack_documents(no_documents, tokenizer).count() == 0
 
 
 def test_pipeline_stages_keep_the_columns(spark, odd):
@@ -112,3 +110,19 @@ def test_pipeline_stages_keep_the_columns(spark, odd):
     assert good.columns == single.columns == docs.columns
     assert single.count() == 917 and single.select("doc_id").distinct().count() == 917
     assert 850 < good.count() < 1000
+
+
+def test_pipeline_from_documents_to_sequences(spark, odd_documents, no_documents, tokenizer, tmp_path):
+    """Made-up labels: texts of the even ids are good."""
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(30)], "doc_id long, quality int")
+    for name, documents in (("some", odd_documents), ("none", no_documents)):
+        documents.write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        labels.write.parquet(f"{tmp_path}/{name}/labels.parquet")
+    near = corpus_pipeline.drop_near_duplicates(spark, odd_documents, "")
+    mixed = corpus_pipeline.mix(spark, odd_documents, "")
+    assert near.columns == mixed.columns == odd_documents.columns
+    assert near.where("doc_id in (100, 101, 102, 103, 104)").count() == 1 and near.where("doc_id = 300").count() == 1
+    assert mixed.where("text is not null").count() > 0
+    packed = corpus_pipeline.run(spark, f"{tmp_path}/some")
+    assert 0 < packed.count() and packed.agg({"length": "max"}).first()[0] <= 2048
+    assert corpus_pipeline.run(spark, f"{tmp_path}/none").count() == 0
