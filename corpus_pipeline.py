@@ -8,10 +8,11 @@ failed run can go on from the last finished stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skytally.llm import quality_model
 from skytally.llm.exact_dedup import deduplicate
-from skytally.llm.jobs import default_tokenizer
+from skytally.llm.jobs import byte_tokenizer_file
 from skytally.llm.mixing import mixed_documents
 from skytally.llm.near_dedup import group_near_duplicates
 from skytally.llm.packing import pack_documents
@@ -21,7 +22,9 @@ from skytally.llm.rows import only, stored
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier, fitted on ``labels``, scores 0.5 or more."""
     model = quality_model.fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return quality_model.score_quality(docs, model).where("quality_score >= 0.5").select(*docs.columns)
+    # The score must not replace a column that the documents have already.
+    whole = docs.select(F.struct("*").alias("document"), "text")
+    return quality_model.score_quality(whole, model).where("quality_score >= 0.5").select("document.*")
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +44,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of documents with their places in training sequences."""
-    return pack_documents(docs, default_tokenizer())
+    return pack_documents(docs, byte_tokenizer_file())
 
 
 STAGES = [
