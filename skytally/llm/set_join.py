@@ -97,7 +97,8 @@ def _members(documents: DataFrame, rows: DataFrame, folder: str) -> DataFrame:
                 size = len(shingles)
                 if size:
                     most = size - -(-PERCENT * size // 100) + 1
-                    order = np.lexsort((shingles, often[shingles & np.uint64(COUNTERS - 1)]))[:most]
+                    # Shingles come in the order of their hashes, which a stable sort keeps among equals.
+                    order = np.argsort(often[shingles & np.uint64(COUNTERS - 1)], kind="stable")[:most]
                     prefix = shingles[order].view(np.int64)
                     group = xxhash.xxh3_128_digest(prefix.tobytes() + size.to_bytes(8, "little"))
                     out.append((_content(shingles), size, group, prefix, _sketch(shingles)))
@@ -107,34 +108,45 @@ def _members(documents: DataFrame, rows: DataFrame, folder: str) -> DataFrame:
         prefixes, "content binary, size long, group binary, prefix array<long>, bits array<long>"
     )
     named = rows.where("content is not null").groupBy("content").agg(F.min("row").alias("node"))
-    return stored(found.dropDuplicates(["content"]).join(named, "content"), folder)
+    nodes = stored(found.dropDuplicates(["content"]).join(named, "content"), folder)
+    # A group is named by its first node, which is half as wide as the digest.
+    groups = nodes.select(F.col("group").alias("digest"), "node").groupBy("digest").agg(F.min("node").alias("first"))
+    short = nodes.withColumnRenamed("group", "digest").join(groups, "digest").drop("digest")
+    return stored(short.withColumnRenamed("first", "group"), folder)
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those pairs of nodes whose full sets overlap enough."""
-    a = sets.select(F.col("node").alias("a"), F.col("shingles").alias("all_a"))
-    b = sets.select(F.col("node").alias("b"), F.col("shingles").alias("all_b"))
-    met = pairs.join(a, "a").join(b, "b")
-    sizes = F.size("all_a").alias("size_a"), F.size("all_b").alias("size_b")
-    both = F.size(F.array_intersect("all_a", "all_b")).alias("both")
-    return met.select("a", "b", *sizes, both).where(_enough(F.col("both"))).select("a", "b")
+def _confirmed(pairs: DataFrame, documents: DataFrame, rows: DataFrame, folder: str) -> DataFrame:
+    """Those ``pairs`` of nodes (``a``, ``b``) whose full sets overlap enough.
 
-
-def _full_sets(documents: DataFrame, rows: DataFrame, pairs: DataFrame, folder: str) -> DataFrame:
-    """The whole shingle set of every node in ``pairs``."""
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    names = F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")
-    wanted = rows.join(involved, F.col("row") == F.col("node")).select("node", *names)
+    Many nodes share one partner ``b``, so only the sets of partners are stored.
+    Each goes to the texts that are compared with it, and no set of ``a`` moves.
+    """
+    names = rows.select(F.col("row").alias("node"), F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))
+    texts = documents.select("doc_id", "text_hash", "text")
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for batch in batches:
-            sets = [shingle_hashes(text, hashes, SHINGLE).view(np.int64) for text in batch["text"]]
-            yield pd.DataFrame({"node": batch["node"], "shingles": sets})
+            sets = [shingle_hashes(text, hashes, SHINGLE).tobytes() for text in batch["text"]]
+            yield pd.DataFrame({"b": batch["node"], "partner": sets})
 
-    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))
-    texts = documents.select("doc_id", "text_hash", "text").join(wanted, same).select("node", "text")
-    return stored(texts.mapInPandas(read, "node long, shingles array<long>").dropDuplicates(["node"]), folder)
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes = WordHashes()
+        for batch in batches:
+            enough = []
+            for text, partner in zip(batch["text"], batch["partner"]):
+                a, b = shingle_hashes(text, hashes, SHINGLE), np.frombuffer(partner, dtype=np.uint64)
+                both = len(np.intersect1d(a, b, assume_unique=True))
+                enough.append((100 + PERCENT) * both >= PERCENT * (len(a) + len(b)))
+            yield batch.loc[enough, ["a", "b"]]
+
+    wanted = stored(names.join(pairs.select(F.col("b").alias("node")).distinct(), "node"), folder)
+    partners = stored(texts.join(wanted, same).select("node", "text").mapInPandas(read, "b long, partner binary"), folder)
+    wanted = stored(names.join(pairs.withColumnRenamed("a", "node"), "node").withColumnRenamed("node", "a"), folder)
+    met = texts.join(wanted, same).select("a", "b", "text").join(partners, "b").select("a", "b", "text", "partner")
+    # A row that the table repeats is compared more than once.
+    return stored(met.mapInPandas(compare, "a long, b long").distinct(), folder)
 
 
 def _side(df: DataFrame, end: str) -> DataFrame:
@@ -144,10 +156,12 @@ def _side(df: DataFrame, end: str) -> DataFrame:
 
 def _postings(nodes: DataFrame, folder: str) -> DataFrame:
     """The place ``at`` of every prefix shingle in each group that has it, where two nodes or more share it."""
-    groups = nodes.groupBy("group").agg(F.count(F.lit(1)).alias("members"), F.first("size").alias("size"), F.first("prefix").alias("prefix"))
-    posts = stored(groups.select("group", "members", "size", F.posexplode("prefix").alias("at", "shingle")), folder)
-    shared = posts.groupBy("shingle").agg(F.sum("members").alias("met")).where("met > 1")
-    return stored(posts.drop("members").join(shared, "shingle"), folder)
+    members = nodes.groupBy("group").agg(F.count(F.lit(1)).alias("members"))
+    groups = nodes.where(F.col("node") == F.col("group")).join(members, "group").select("group", "members", "size", "prefix")
+    shared = groups.select("members", F.explode("prefix").alias("shingle")).groupBy("shingle").agg(F.sum("members").alias("met"))
+    shared = stored(shared.where("met > 1"), folder)
+    posts = groups.select("group", F.col("size").cast("int").alias("size"), F.posexplode("prefix").alias("at", "shingle"))
+    return stored(posts.join(shared, "shingle"), folder)
 
 
 def _central_pairs(nodes: DataFrame, posts: DataFrame, folder: str) -> DataFrame:
@@ -206,11 +220,11 @@ def join_similar(documents: DataFrame) -> DataFrame:
         nodes = _members(texts, rows, folder)
         posts = _postings(nodes, folder)
         pairs = _central_pairs(nodes, posts, folder)
-        links = stored(_confirmed(pairs, _full_sets(texts, rows, pairs, folder)), folder)
+        links = _confirmed(pairs, texts, rows, folder)
         roots = connected(links, folder)
         pairs = _apart(nodes, posts, roots, folder)
         if not pairs.isEmpty():
-            found = _confirmed(pairs, _full_sets(texts, rows, pairs, folder))
+            found = _confirmed(pairs, texts, rows, folder)
             roots = connected(found.union(roots.select("node", "root")), folder)
         rows = rows.where("counter is null")
         least = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id")).alias("least")

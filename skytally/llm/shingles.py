@@ -2,28 +2,24 @@
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import xxhash
 
-_GAPS = re.compile(r"[\x20\x09-\x0D]+")
-_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-
 
 class WordHashes(dict):
     """64-bit hashes of words, bounded in number."""
 
-    def __missing__(self, word: str) -> int:
+    def __missing__(self, word: bytes) -> int:
         if len(self) > 500_000:
             self.clear()
-        found = self[word] = xxhash.xxh3_64_intdigest(word.encode("utf-8", "replace"))
+        found = self[word] = xxhash.xxh3_64_intdigest(word)
         return found
 
 
 def shingle_hashes(text: str, hashes: WordHashes, words_each: int) -> np.ndarray:
     """The distinct shingles of a text in the order of their hashes; fewer words than one needs are one shingle."""
-    words = [w for w in _GAPS.split(text.translate(_LOWER)) if w]
+    # Bytes lower A-Z alone and split at blank, tab, line feed, vertical tab, form feed and return alone.
+    words = text.encode("utf-8", "replace").lower().split()
     h = np.fromiter(map(hashes.__getitem__, words), dtype=np.uint64, count=len(words))
     if not len(h):
         return h
