@@ -31,7 +31,7 @@ DEPTH = 8
 SHARED = 4
 CROWD = 12
 #: Counters from which the order of shingles by frequency is read.
-COUNTERS = 1 << 20
+COUNTERS = 1 << 16
 _GAPS = re.compile(r"[\x20\x09-\x0D]+")
 _LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 _ODD = np.random.default_rng(3).integers(0, 1 << 63, (2, TREES * DEPTH), dtype=np.uint64) * np.uint64(2) + np.uint64(1)

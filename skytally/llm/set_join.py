@@ -82,8 +82,8 @@ def _may_link() -> Column:
     return _enough((F.col("size_a") + F.col("size_b") - differ) / 2)
 
 
-def _members(documents: DataFrame, rows: DataFrame, folder: str) -> DataFrame:
-    """Each distinct set as a ``node``, with its size, sketch, prefix and group."""
+def _members(documents: DataFrame, rows: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Each distinct set as a ``node`` with its size, sketch and group; and the groups with their prefixes."""
     counted = rows.where("counter is not null").groupBy("counter").agg(F.sum("n_shingles").alias("n")).toPandas()
     often = np.zeros(COUNTERS, dtype=np.int64)
     often[counted["counter"].to_numpy("int64")] = counted["n"].to_numpy("int64")
@@ -109,10 +109,12 @@ def _members(documents: DataFrame, rows: DataFrame, folder: str) -> DataFrame:
     )
     named = rows.where("content is not null").groupBy("content").agg(F.min("row").alias("node"))
     nodes = stored(found.dropDuplicates(["content"]).join(named, "content"), folder)
-    # A group is named by its first node, which is half as wide as the digest.
-    groups = nodes.select(F.col("group").alias("digest"), "node").groupBy("digest").agg(F.min("node").alias("first"))
-    short = nodes.withColumnRenamed("group", "digest").join(groups, "digest").drop("digest")
-    return stored(short.withColumnRenamed("first", "group"), folder)
+    # A group is named by its first node, which is half as wide as the digest and alone keeps the prefix.
+    groups = nodes.groupBy("group").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("members"))
+    groups = stored(groups, folder)
+    slim = nodes.drop("prefix").join(groups.select("group", "first"), "group").drop("group")
+    firsts = nodes.select("node", "size", "prefix").join(groups.select(F.col("first").alias("node"), "members"), "node")
+    return stored(slim.withColumnRenamed("first", "group"), folder), firsts.withColumnRenamed("node", "group")
 
 
 def _confirmed(pairs: DataFrame, documents: DataFrame, rows: DataFrame, folder: str) -> DataFrame:
@@ -154,10 +156,8 @@ def _side(df: DataFrame, end: str) -> DataFrame:
     return df.select(*[F.col(name).alias(name + end) for name in df.columns])
 
 
-def _postings(nodes: DataFrame, folder: str) -> DataFrame:
+def _postings(groups: DataFrame, folder: str) -> DataFrame:
     """The place ``at`` of every prefix shingle in each group that has it, where two nodes or more share it."""
-    members = nodes.groupBy("group").agg(F.count(F.lit(1)).alias("members"))
-    groups = nodes.where(F.col("node") == F.col("group")).join(members, "group").select("group", "members", "size", "prefix")
     shared = groups.select("members", F.explode("prefix").alias("shingle")).groupBy("shingle").agg(F.sum("members").alias("met"))
     shared = stored(shared.where("met > 1"), folder)
     posts = groups.select("group", F.col("size").cast("int").alias("size"), F.posexplode("prefix").alias("at", "shingle"))
@@ -165,22 +165,25 @@ def _postings(nodes: DataFrame, folder: str) -> DataFrame:
 
 
 def _central_pairs(nodes: DataFrame, posts: DataFrame, folder: str) -> DataFrame:
-    """Pair every node with the first of its group, and that one with the most central groups it meets.
+    """Pair every node with the first of its group, and that one with the most central group it may link to.
 
     The most central group of a shingle is the one whose whole prefix is the most
     common: an original has no rare shingles of its own, its edited copies do.
     """
     weights = posts.groupBy("group").agg(F.sum("met").alias("weight"))
     central = posts.join(weights, "group").groupBy("shingle").agg(F.max(F.struct("weight", "group")).alias("most"))
-    met = posts.join(central, "shingle").select(F.col("group").alias("group_a"), F.col("most.group").alias("group_b"))
+    met = posts.join(central, "shingle").select(
+        F.col("group").alias("group_a"), F.col("most.group").alias("group_b"), F.col("most.weight").alias("weight")
+    )
     first = F.min(F.struct("node", "size", "bits")).alias("first")
     firsts = stored(nodes.groupBy("group").agg(first).select("group", "first.*"), folder)
     a, b = _side(firsts, "_a"), _side(firsts, "_b")
-    between = met.where("group_a <> group_b").distinct().join(a, "group_a").join(b, "group_b")
+    between = met.where("group_a <> group_b").distinct().join(a, "group_a").join(b, "group_b").where(_may_link())
+    between = between.groupBy(F.col("node_a").alias("a")).agg(F.max_by("node_b", F.struct("weight", "node_b")).alias("b"))
     members = _side(nodes.select("group", "node", "size", "bits"), "_a")
     within = members.join(b, F.col("group_a") == F.col("group_b")).where("node_a <> node_b")
-    pairs = between.select(within.columns).union(within).where(_may_link())
-    return stored(pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")), folder)
+    within = within.where(_may_link()).select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+    return stored(between.union(within), folder)
 
 
 def _apart(nodes: DataFrame, posts: DataFrame, roots: DataFrame, folder: str) -> DataFrame:
@@ -217,8 +220,8 @@ def join_similar(documents: DataFrame) -> DataFrame:
     with scratch(spark) as folder:
         read = texts.mapInPandas(_read, "doc_id long, text_hash long, n_shingles long, content binary, counter long")
         rows = stored(read.withColumn("row", F.monotonically_increasing_id()), folder)
-        nodes = _members(texts, rows, folder)
-        posts = _postings(nodes, folder)
+        nodes, groups = _members(texts, rows, folder)
+        posts = _postings(groups, folder)
         pairs = _central_pairs(nodes, posts, folder)
         links = _confirmed(pairs, texts, rows, folder)
         roots = connected(links, folder)
