@@ -165,21 +165,19 @@ def _postings(groups: DataFrame, folder: str) -> DataFrame:
 
 
 def _central_pairs(nodes: DataFrame, posts: DataFrame, folder: str) -> DataFrame:
-    """Pair every node with the first of its group, and that one with the most central group it may link to.
+    """Pair every node with the first of its group, and that one with the most central groups it meets.
 
     The most central group of a shingle is the one whose whole prefix is the most
     common: an original has no rare shingles of its own, its edited copies do.
     """
     weights = posts.groupBy("group").agg(F.sum("met").alias("weight"))
     central = posts.join(weights, "group").groupBy("shingle").agg(F.max(F.struct("weight", "group")).alias("most"))
-    met = posts.join(central, "shingle").select(
-        F.col("group").alias("group_a"), F.col("most.group").alias("group_b"), F.col("most.weight").alias("weight")
-    )
+    met = posts.join(central, "shingle").select(F.col("group").alias("group_a"), F.col("most.group").alias("group_b"))
     first = F.min(F.struct("node", "size", "bits")).alias("first")
     firsts = stored(nodes.groupBy("group").agg(first).select("group", "first.*"), folder)
     a, b = _side(firsts, "_a"), _side(firsts, "_b")
     between = met.where("group_a <> group_b").distinct().join(a, "group_a").join(b, "group_b").where(_may_link())
-    between = between.groupBy(F.col("node_a").alias("a")).agg(F.max_by("node_b", F.struct("weight", "node_b")).alias("b"))
+    between = between.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
     members = _side(nodes.select("group", "node", "size", "bits"), "_a")
     within = members.join(b, F.col("group_a") == F.col("group_b")).where("node_a <> node_b")
     within = within.where(_may_link()).select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
