@@ -4,9 +4,10 @@ A gear hash rolls over the bytes of each text, and a chunk ends at a blank where
 the hash is small. Since the hash knows only the last 32 bytes, the same passage
 falls into the same chunks wherever it stands, whatever was inserted before it.
 Chunks are compared by digest over the whole corpus; each stays where it occurs
-first. Runs of repeated chunks are anchors: each is extended on both sides as far
-as the text agrees with the other copy. Only passages of 50 words or more count,
-so that common phrases are left alone.
+first. Repeated chunks that follow each other in one other text as well are an
+anchor, which is extended on both sides as far as the two texts agree. Only
+passages of 50 words or more count, so that common phrases are left alone, also
+where several from different texts stand side by side.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.llm.rows import stored, whole_text
+from skytally.llm.rows import scratch, stored, whole_text
 
 _GEAR = np.random.default_rng(5).integers(0, 1 << 32, 256, dtype=np.uint32)
 _BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -74,8 +75,8 @@ def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             hashes.extend([text_hash] * len(ends))
         yield pd.DataFrame(
             {
-                "doc_id": pd.array(ids, dtype="Int64"),
-                "text_hash": np.array(hashes, dtype="int64"),
+                "id": pd.array(ids, dtype="Int64"),
+                "th": np.array(hashes, dtype="int64"),
                 "at": np.array(at, dtype="int32"),
                 "digest": np.array(digests, dtype="uint64").view("int64"),
             }
@@ -111,37 +112,37 @@ def _surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _without_repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Drop the repeated passages; ``repeats`` holds 2 x place + (1 if it stays here).
+    """Drop the repeated passages.
 
-    ``edges`` are the places where runs of repeated chunks begin or end, with
-    what stands ``before`` and ``after`` the other copy there.
+    ``marks`` name the first and last chunk of each anchor: 8 x place, + 4 if one
+    begins there, + 2 if one ends there, + 1 if it stays here. ``before`` and
+    ``after`` are what surrounds the other copy of that chunk.
     """
     for batch in batches:
         out = []
-        for text, repeats, edges, before, after in zip(*[batch[c] for c in ("text", "repeats", "edges", "before", "after")]):
+        for text, marks, before, after in zip(*[batch[c] for c in ("text", "marks", "before", "after")]):
             data = text.encode("utf-8", "replace")
-            if repeats is None or not len(repeats):
+            if marks is None or not len(marks):
                 out.append((text, 0, 0, ""))
                 continue
-            ends = np.array(chunk_ends(data))
-            starts = np.concatenate([[0], ends[:-1]])
-            marks = np.unique(np.asarray(repeats))
-            at, stays = marks // 2, marks % 2 == 1
-            others = dict(zip(edges, zip(before, after)))
+            ends = [0, *chunk_ends(data)]
             shared, gone = np.zeros(len(data), dtype=bool), np.zeros(len(data), dtype=bool)
-            for run in np.split(np.arange(len(at)), np.flatnonzero(np.diff(at) != 1) + 1):
-                first, last = at[run[0]], at[run[-1]]
-                start, end = int(starts[first]), int(ends[last])
-                left = _agreed(_sides(data, start, end)[0], others[first][0], 1)
-                right = _agreed(_sides(data, start, end)[1], others[last][1], 0)
-                low, high = max(start - left, 0), min(end + right, len(data))
-                while low < start and _BLANK[data[low]]:  # stays between the words around the passage
-                    low += 1
-                if len(_WORD.findall(data[low:high])) < LEAST_WORDS:
-                    continue
-                shared[low:high] = True
-                for k in run[~stays[run]]:
-                    gone[low if k == run[0] else starts[at[k]] : high if k == run[-1] else ends[at[k]]] = True
+            for k in np.argsort(marks):
+                mark = int(marks[k])
+                start, end = ends[mark // 8], ends[mark // 8 + 1]
+                ours = _sides(data, start, end)
+                if mark & 4:
+                    low = max(start - _agreed(ours[0], before[k], 1), 0)
+                    while low < start and _BLANK[data[low]]:  # stays between the words around the passage
+                        low += 1
+                if mark & 6 == 4:
+                    begun = low
+                if mark & 2:
+                    low = low if mark & 4 else begun
+                    high = min(end + _agreed(ours[1], after[k], 0), len(data))
+                    if len(_WORD.findall(data[low:high])) >= LEAST_WORDS:
+                        shared[low:high] = True
+                        gone[low:high] |= not mark & 1
             edge = np.flatnonzero(np.diff(gone, prepend=False, append=False)).tolist()
             spans = list(zip(edge[::2], edge[1::2]))
             kept = b"".join(data[a:b] for a, b in zip([0, *edge[1::2]], [*edge[::2], len(data)]))
@@ -152,6 +153,51 @@ def _without_repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield frame.astype({"doc_id": "Int64"})
 
 
+def _with_copies(chunks: DataFrame, folder: str) -> DataFrame:
+    """Those ``chunks`` whose digest stands elsewhere too, each with one other ``copy``: the first, or for that the last."""
+    place = F.struct(F.col("id").isNull().alias("none"), "id", "th", "at")
+    ends = chunks.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
+    stays = place == F.col("first")
+    copy = F.when(stays, F.col("last")).otherwise(F.col("first")).dropFields("none")
+    copied = chunks.join(stored(ends, folder), "digest").select(
+        "id", "th", "at", "digest", stays.cast("int").alias("stays"), copy.alias("copy")
+    )
+    return copied.dropDuplicates(["id", "th", "at"])
+
+
+def _anchors(texts: DataFrame, folder: str) -> DataFrame:
+    """The first and last chunk of each run that stands in one other text in the same order, as ``mark``.
+
+    Most chunks stand once. Their bare digests tell so before any place is moved.
+    Where two runs from different texts touch, the two chunks at their border are
+    looked up together, since a third text may hold both runs.
+    """
+    chunks = stored(texts.mapInPandas(_chunks, "id long, th long, at int, digest long"), folder)
+    often = chunks.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("digest")
+    copied = _with_copies(stored(chunks.join(stored(often, folder), "digest"), folder), folder)
+    row = Window.partitionBy("id", "th").orderBy("at")
+    # Along a run these stay the same: the other text, and how far the two places are apart.
+    run = F.xxhash64("stays", "copy.id", "copy.th", F.col("at") - F.col("copy.at"))
+    copied = copied.withColumn("run", run)
+    follows = F.coalesce(F.lag("at").over(row) == F.col("at") - 1, F.lit(False))
+    leads = F.coalesce(F.lead("at").over(row) == F.col("at") + 1, F.lit(False))
+    goes_on, comes_on = follows & (F.lag("run").over(row) == F.col("run")), leads & (F.lead("run").over(row) == F.col("run"))
+    ends = stored(
+        copied.select(
+            "id",
+            "th",
+            "at",
+            "copy",
+            (8 * F.col("at").cast("long") + F.when(goes_on, 0).otherwise(4) + F.when(comes_on, 0).otherwise(2) + F.col("stays")).alias("mark"),
+            F.when(follows & ~goes_on, F.xxhash64(F.lag("digest").over(row), "digest")).alias("digest"),
+        ).where(F.col("mark").bitwiseAND(F.lit(6)) > 0),
+        folder,
+    )
+    borders = _with_copies(ends.where("digest is not null").select("id", "th", "at", "digest"), folder)
+    borders = borders.select("id", "th", "copy", (8 * F.col("at").cast("long") + 6 + F.col("stays")).alias("mark"))
+    return ends.select("id", "th", "copy", "mark").union(borders).withColumn("other", F.xxhash64("copy"))
+
+
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     """Cut passages that stand elsewhere from every row of ``documents`` (``doc_id``, ``text``).
 
@@ -163,52 +209,28 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     columns are ignored.
     """
     texts = documents.select("doc_id", whole_text().alias("text")).withColumn("text_hash", F.xxhash64("text"))
-    chunks = stored(texts.mapInPandas(_chunks, "doc_id long, text_hash long, at int, digest long"))
-    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash", "at")
-    firsts = (
-        chunks.groupBy("digest")
-        .agg(F.min(place).alias("first"), F.max(place).alias("last"))
-        .where("first <> last")
-    )
-    stays = place == F.col("first")
-    repeated = chunks.join(firsts, "digest").select(
-        F.col("doc_id").alias("id"),
-        F.col("text_hash").alias("th"),
-        "at",
-        stays.cast("int").alias("stays"),
-        F.when(stays, F.col("last")).otherwise(F.col("first")).alias("copy"),
-    )
-    row = Window.partitionBy("id", "th").orderBy("at")
-    inner = (F.lag("at").over(row) == F.col("at") - 1) & (F.lead("at").over(row) == F.col("at") + 1)
-    repeated = stored(
-        repeated.dropDuplicates(["id", "th", "at"])
-        .withColumn("copy", F.when(~F.coalesce(inner, F.lit(False)), F.col("copy")))
-        .withColumn("other", F.when(F.col("copy").isNotNull(), F.xxhash64("copy")))
-    )
-    wanted = repeated.where("copy is not null").select("copy.doc_id", "copy.text_hash", "copy.at", "other").distinct()
-    wanted = wanted.groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("th")).agg(
-        F.collect_list(F.struct("at", "other")).alias("all")
-    )
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("th"))
-    sides = stored(
-        texts.join(wanted, same)
-        .select("text", F.col("all.at").alias("places"), F.col("all.other").alias("keys"))
-        .mapInPandas(_surroundings, "other long, before binary, after binary")
-        .dropDuplicates(["other"])
-    )
-    marks = (
-        repeated.join(sides, "other", "left")
-        .groupBy("id", "th")
-        .agg(
-            F.collect_list(2 * F.col("at") + F.col("stays")).alias("repeats"),
-            F.collect_list(F.when(F.col("before").isNotNull(), F.col("at"))).alias("edges"),
-            F.collect_list("before").alias("before"),
-            F.collect_list("after").alias("after"),
+    with scratch(documents.sparkSession) as folder:
+        anchors = stored(_anchors(texts, folder), folder)
+        wanted = anchors.select("copy.*", "other").distinct()
+        wanted = wanted.groupBy("id", "th").agg(
+            F.collect_list("at").alias("places"), F.collect_list("other").alias("keys")
+        )
+        sides = stored(
+            texts.join(stored(wanted, folder), same)
+            .select("text", "places", "keys")
+            .mapInPandas(_surroundings, "other long, before binary, after binary")
+            .dropDuplicates(["other"]),
+            folder,
+        )
+        marks = stored(
+            anchors.join(sides, "other")
+            .groupBy("id", "th")
+            .agg(*[F.collect_list(c).alias(name) for c, name in (("mark", "marks"), ("before", "before"), ("after", "after"))])
         )
-    )
     return (
         texts.join(marks, same, "left")
-        .select("doc_id", "text", "repeats", "edges", "before", "after")
+        .select("doc_id", "text", "marks", "before", "after")
         .mapInPandas(
             _without_repeats,
             "doc_id long, text string, shared_bytes long, removed_bytes long, removed_spans string",

@@ -127,3 +127,43 @@ def test_passages_just_over_the_least_length_go(spark, odd_documents, odd_rows):
             want[2 * i + k] = [*before.split(), *([] if k and i % 3 else shared.split()), *after.split()]
     got = remove_repeated_passages(spark.createDataFrame(rows, odd_documents.schema)).collect()
     assert [r["doc_id"] for r in got if r["text"].split() != want[r["doc_id"]]] == []
+
+
+def test_only_passages_of_one_other_text_go(spark, odd_documents, odd_rows):
+    # Made-up texts from 25 blocks of 10 to 70 words; a plain search finds the runs of 50 words that two places share.
+    rng = np.random.default_rng(9)
+    draw = lambda n: ["".join(rng.choice(list("abcdefghij"), rng.integers(3, 9))) for _ in range(n)]
+    blocks = [draw(int(n)) for n in rng.integers(10, 70, 25)]
+    texts = []
+    for _ in range(120):
+        parts = [blocks[k] if rng.random() < 0.4 else draw(int(rng.integers(5, 40))) for k in rng.integers(0, 25, 6)]
+        texts.append([word for part in parts for word in part])
+    rows = [(i, " ".join(words), *odd_rows[0][2:]) for i, words in enumerate(texts)]
+    got = {r["doc_id"]: r for r in remove_repeated_passages(spark.createDataFrame(rows, odd_documents.schema)).collect()}
+    seen, later = set(), {}
+    for i, words in enumerate(texts):
+        covered = set()
+        for k in range(len(words) - 49):
+            run = tuple(words[k : k + 50])
+            if run in seen:
+                covered.update(range(k, k + 50))
+            seen.add(run)
+        later[i] = [w for k, w in enumerate(words) if k not in covered]
+    assert any(len(later[i]) < len(words) for i, words in enumerate(texts))
+    assert [i for i in later if got[i]["text"].split() != later[i]] == []
+
+
+def test_short_neighbours_from_two_texts_stay(spark, odd_documents, odd_rows):
+    # Two made-up phrases of 30 words, each from a text of its own, side by side in a third.
+    rng = np.random.default_rng(8)
+    draw = lambda n: " ".join("".join(rng.choice(list("klmnopqrst"), 6)) for _ in range(n))
+    one, two = draw(30), draw(30)
+    texts = [f"{draw(20)} {one} {draw(20)}", f"{draw(20)} {two} {draw(20)}", f"{draw(20)} {one} {two} {draw(20)}"]
+    rows = [(i, text, *odd_rows[0][2:]) for i, text in enumerate(texts)]
+    got = remove_repeated_passages(spark.createDataFrame(rows, odd_documents.schema)).collect()
+    assert {r["doc_id"]: (r["text"], r["shared_bytes"]) for r in got} == {i: (t, 0) for i, t in enumerate(texts)}
+    # Once a fourth text holds both phrases side by side as well, they are one passage of 60 words.
+    start, end = draw(20), draw(20)
+    rows.append((3, f"{start} {one} {two} {end}", *odd_rows[0][2:]))
+    got = remove_repeated_passages(spark.createDataFrame(rows, odd_documents.schema)).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == dict(enumerate([*texts, f"{start} {end}"]))
