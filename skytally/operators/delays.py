@@ -378,3 +378,30 @@ def approx_distinct_aircraft(flights: DataFrame, rsd: float = 0.01) -> DataFrame
         .agg(F.approx_count_distinct("TAIL_NUM", rsd).cast("double").alias("aircraft"))
         .orderBy("carrier")
     )
+
+
+def punctuality_cube(flights: DataFrame) -> DataFrame:
+    """Flights, cancellations, diversions and late arrivals by carrier, origin and month, with all subtotals.
+
+    A dimension that a subtotal drops is null. Flights are counted once, at the
+    finest level; the seven kinds of subtotals add up those counts.
+    """
+    month = F.trunc("FL_DATE", "month").alias("month")
+    keys = [F.col("OP_UNIQUE_CARRIER").alias("carrier"), F.col("ORIGIN").alias("origin"), month]
+    counts = {
+        "flights": F.count(F.lit(1)),
+        "cancelled": F.count_if(F.col("CANCELLED") == 1),
+        "diverted": F.count_if(F.col("DIVERTED") == 1),
+        "arrived": F.count("ARR_DELAY"),
+        "late": F.count_if(F.col("ARR_DELAY") > 15),
+    }
+    cells = flights.groupBy(*keys).agg(*[n.alias(c) for c, n in counts.items()], F.sum("ARR_DELAY").alias("delay"))
+    sums = cells.cube("carrier", "origin", "month").agg(*[F.sum(c).alias(c) for c in counts], F.sum("delay").alias("delay"))
+    return sums.select(
+        "carrier",
+        "origin",
+        "month",
+        *counts,
+        F.try_divide("late", "arrived").alias("late_share"),
+        F.try_divide("delay", "arrived").alias("average_delay"),
+    )

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally.operators import delays as D
+from skytally.operators.profile import preview, profile_columns
 from skytally.schema import REPORT_MEASURES
 from skytally.session import scratch_folder
 from skytally.sources.tables import read_flights, read_report_targets
@@ -107,6 +108,18 @@ def report_group_counts(spark: SparkSession, folder: str) -> DataFrame:
     return D.report_group_counts(groups, targets)
 
 
+def punctuality_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Punctuality by carrier, departure airport and month with all subtotals, for a dashboard."""
+    return D.punctuality_cube(read_flights(spark, folder))
+
+
+def profile_flight_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Print five flights and describe every column of the flight records, to check an export before its use."""
+    flights = read_flights(spark, folder)
+    preview(flights).show(truncate=False)
+    return profile_columns(flights)
+
+
 def top_delay_routes(spark: SparkSession, folder: str) -> DataFrame:
     """The ten airport pairs with most delay minutes, with their statistics."""
     report = D.delay_stats(read_flights(spark, folder), D.BY_AIRPORT_ROUTE.key(), D.BY_AIRPORT_ROUTE.column)
@@ -264,3 +277,11 @@ SELECT t.target_name, CAST(count(r.target_name) AS BIGINT) AS groups
 FROM report_targets t LEFT JOIN ({DELAY_REPORTS_SQL}) r ON r.target_name = t.target_name
 GROUP BY t.target_name
 """
+
+PUNCTUALITY_CUBE_SQL = """
+SELECT OP_UNIQUE_CARRIER AS carrier, ORIGIN AS origin, CAST(date_trunc('month', FL_DATE) AS DATE) AS month,
+  count(*) AS flights, count(*) FILTER (WHERE CANCELLED = 1) AS cancelled, count(*) FILTER (WHERE DIVERTED = 1) AS diverted,
+  count(ARR_DELAY) AS arrived, count(*) FILTER (WHERE ARR_DELAY > 15) AS late,
+  count(*) FILTER (WHERE ARR_DELAY > 15) / nullif(count(ARR_DELAY), 0) AS late_share, avg(ARR_DELAY) AS average_delay
+FROM flight_records GROUP BY CUBE (OP_UNIQUE_CARRIER, ORIGIN, CAST(date_trunc('month', FL_DATE) AS DATE))
+"""
