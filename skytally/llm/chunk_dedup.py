@@ -26,10 +26,9 @@ from skytally.llm.rows import scratch, stored, whole_text
 
 _GEAR = np.random.default_rng(5).integers(0, 1 << 32, 256, dtype=np.uint32)
 _BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
-#: Bytes that the hash covers. Past them, two copies of a passage have the same chunk ends.
-COVERED = 32
-#: A chunk ends at about one blank in five.
-_AT_BLANK = np.uint32((1 << 32) // 5)
+#: A chunk ends at about one blank in three, and after 24 bytes at least.
+_AT_BLANK = np.uint32((1 << 32) // 3)
+LEAST_CHUNK = 24
 #: Where no blank ends a chunk for this many bytes, about one character in 256 may.
 _LONG = 2048
 _ANYWHERE = np.uint32((1 << 32) // 256)
@@ -52,36 +51,36 @@ def chunk_ends(data: bytes) -> list[int]:
         starts_next = np.append(byte[1:] & 0xC0 != 0x80, True)
         more = np.flatnonzero(starts_next & (rolled < _ANYWHERE)) + 1
         ends = np.union1d(ends, more[gaps[np.searchsorted(ends, more)] > _LONG])
-    if len(data) and (not len(ends) or ends[-1] < len(data)):
-        ends = np.append(ends, len(data))
-    return ends.tolist()
-
-
-def _most_words(data: bytes) -> np.ndarray:
-    """How many words at most begin before each byte, and before the end."""
-    byte = np.frombuffer(data, dtype=np.uint8)
-    open_before = np.concatenate([[True], _BLANK[byte[:-1]] | (byte[:-1] >= 0x80)])[: len(byte)]
-    starts = (open_before & ~_BLANK[byte] & (byte & 0xC0 != 0x80)) | ((byte >= 0xE3) & (byte <= 0xED))
-    return np.concatenate([[0], np.cumsum(starts)])
+    chosen, last = [], 0
+    for end in ends.tolist():
+        if end - last >= LEAST_CHUNK:
+            chosen.append(end)
+            last = end
+    if last < len(data):
+        chosen.append(len(data))
+    return chosen
 
 
 def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The digest of every chunk, and between which words (``low``, ``high``) a passage lies that has only this one whole."""
     for batch in batches:
-        parts, digests = [], []
-        for doc_id, text_hash, text in zip(batch["id"], batch["th"], batch["text"]):
-            data = text.encode("utf-8", "replace")
-            ends = [0, *chunk_ends(data)]
-            digests += [xxhash.xxh3_64_intdigest(data[a:b].strip()) for a, b in zip(ends, ends[1:])]
-            words, n, edges = _most_words(data), len(ends) - 1, np.array(ends)
-            at = np.arange(n)
-            low = words[np.maximum(edges[np.maximum(at - 1, 0)] - COVERED, 0)]
-            high = words[edges[np.minimum(at + 2, n)]]
-            ids = np.full(n, doc_id), np.full(n, text_hash)
-            parts.append((*ids, at, low, high))
-        columns = [np.concatenate(c) for c in zip(*parts)] or [[]] * 5
-        found = pd.DataFrame(dict(zip(("id", "th", "at", "low", "high"), columns)))
-        yield found.assign(digest=np.array(digests, dtype="uint64").view("int64"))
+        ids, hashes, at, digests = [], [], [], []
+        for doc_id, text_hash, text in zip(batch["doc_id"].astype("Int64"), batch["text_hash"], batch["text"]):
+            data, last = text.encode("utf-8", "replace"), 0
+            ends = chunk_ends(data)
+            for end in ends:
+                digests.append(xxhash.xxh3_64_intdigest(data[last:end].strip()))
+                last = end
+            at.extend(range(len(ends)))
+            ids.extend([doc_id] * len(ends))
+            hashes.extend([text_hash] * len(ends))
+        yield pd.DataFrame(
+            {
+                "id": pd.array(ids, dtype="Int64"),
+                "th": np.array(hashes, dtype="int64"),
+                "at": np.array(at, dtype="int32"),
+                "digest": np.array(digests, dtype="uint64").view("int64"),
+            }
+        )
 
 
 def _sides(data: bytes, start: int, end: int) -> tuple[bytes, bytes]:
@@ -105,12 +104,12 @@ def _agreed(ours: bytes, theirs: bytes, back: int) -> int:
 def _surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out = []
-        for text, places, marks, keys in zip(*[batch[c] for c in ("text", "places", "marks", "keys")]):
+        for text, places, needs, keys in zip(*[batch[c] for c in ("text", "places", "needs", "keys")]):
             data = text.encode("utf-8", "replace")
             ends = [0, *chunk_ends(data)]
-            for at, mark, key in zip(places, marks, keys):
+            for at, need, key in zip(places, needs, keys):
                 before, after = _sides(data, ends[at], ends[at + 1])
-                out.append((key, before if mark & 4 else b"", after if mark & 2 else b""))
+                out.append((key, before if need & 4 else b"", after if need & 2 else b""))
         yield pd.DataFrame(out, columns=["other", "before", "after"])
 
 
@@ -158,43 +157,26 @@ def _without_repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _with_copies(chunks: DataFrame, folder: str) -> DataFrame:
     """Those ``chunks`` whose digest stands elsewhere too, each with one other ``copy``: the first, or for that the last."""
-    place = F.struct("id", "th", "at")
+    place = F.struct(F.col("id").isNull().alias("none"), "id", "th", "at")
     ends = chunks.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
     stays = place == F.col("first")
-    return chunks.join(stored(ends, folder), "digest").select(
-        "id",
-        "th",
-        "at",
-        "digest",
-        stays.cast("int").alias("stays"),
-        F.when(stays, F.col("last")).otherwise(F.col("first")).alias("copy"),
+    copy = F.when(stays, F.col("last")).otherwise(F.col("first")).dropFields("none")
+    copied = chunks.join(stored(ends, folder), "digest").select(
+        "id", "th", "at", "digest", stays.cast("int").alias("stays"), copy.alias("copy")
     )
-
-
-def _repeated_chunks(texts: DataFrame, folder: str) -> DataFrame:
-    """Chunks that occur twice or more, where enough of them follow each other for a whole passage.
-
-    Most chunks stand once. Their bare digests tell so before any place is moved.
-    A passage ends within the chunks around its whole ones, which bounds its words.
-    """
-    chunks = stored(texts.mapInPandas(_chunks, "id long, th long, at int, low int, high int, digest long"), folder)
-    often = chunks.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("digest")
-    each = F.collect_set(F.struct("at", "low", "high", "digest"))  # a row that the table repeats counts once
-    found = chunks.join(stored(often, folder), "digest").groupBy("id", "th").agg(each.alias("all"))
-    row = Window.partitionBy("id", "th").orderBy("at")
-    series = Window.partitionBy("id", "th", "series")
-    found = found.select("id", "th", F.inline("all")).withColumn("series", F.col("at") - F.row_number().over(row))
-    found = found.withColumn("words", F.max("high").over(series) - F.min("low").over(series))
-    return stored(found.where(F.col("words") >= LEAST_WORDS).select("id", "th", "at", "digest"), folder)
+    return copied.dropDuplicates(["id", "th", "at"])
 
 
 def _anchors(texts: DataFrame, folder: str) -> DataFrame:
     """The first and last chunk of each run that stands in one other text in the same order, as ``mark``.
 
+    Most chunks stand once. Their bare digests tell so before any place is moved.
     Where two runs from different texts touch, the two chunks at their border are
     looked up together, since a third text may hold both runs.
     """
-    copied = _with_copies(_repeated_chunks(texts, folder), folder)
+    chunks = stored(texts.mapInPandas(_chunks, "id long, th long, at int, digest long"), folder)
+    often = chunks.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("digest")
+    copied = _with_copies(stored(chunks.join(stored(often, folder), "digest"), folder), folder)
     row = Window.partitionBy("id", "th").orderBy("at")
     # Along a run these stay the same: the other text, and how far the two places are apart.
     run = F.xxhash64("stays", "copy.id", "copy.th", F.col("at") - F.col("copy.at"))
@@ -215,9 +197,9 @@ def _anchors(texts: DataFrame, folder: str) -> DataFrame:
     )
     borders = _with_copies(ends.where("digest is not null").select("id", "th", "at", "digest"), folder)
     borders = borders.select("id", "th", "copy", (8 * F.col("at").cast("long") + 6 + F.col("stays")).alias("mark"))
-    return ends.select("id", "th", "copy", "mark").union(borders).withColumn(
-        "other", F.xxhash64("copy", F.col("mark").bitwiseAND(F.lit(6)))
-    )
+    need = F.col("mark").bitwiseAND(F.lit(6))  # what surrounds the copy, at the ends of the run only
+    found = ends.select("id", "th", "copy", "mark").union(borders).withColumn("need", need)
+    return found.withColumn("other", F.xxhash64("copy", "need"))
 
 
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
@@ -230,24 +212,30 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     as empty. Rows repeated in full count as one and get the same result. Other
     columns are ignored.
     """
-    spark = documents.sparkSession
-    # A null id sorts behind all others.
-    key = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("id")
-    texts = documents.select("doc_id", key, whole_text().alias("text")).withColumn("th", F.xxhash64("text"))
-    with scratch(spark) as folder:
-        with scratch(spark) as early:
-            anchors = stored(_anchors(texts.select("id", "th", "text"), early), folder)
-        need = F.col("mark").bitwiseAND(F.lit(6)).alias("need")
-        wanted = anchors.select("copy.*", need, "other").distinct().groupBy("id", "th")
-        lists = (("at", "places"), ("need", "marks"), ("other", "keys"))
-        wanted = stored(wanted.agg(*[F.collect_list(c).alias(name) for c, name in lists]), folder)
-        sides = texts.join(wanted, ["id", "th"]).select("text", "places", "marks", "keys")
-        sides = sides.mapInPandas(_surroundings, "other long, before binary, after binary").dropDuplicates(["other"])
-        marks = anchors.select("id", "th", "mark", "other").join(stored(sides, folder), "other").groupBy("id", "th")
-        lists = (("mark", "marks"), ("before", "before"), ("after", "after"))
-        marks = stored(marks.agg(*[F.collect_list(c).alias(name) for c, name in lists]))
+    texts = documents.select("doc_id", whole_text().alias("text")).withColumn("text_hash", F.xxhash64("text"))
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("th"))
+    with scratch(documents.sparkSession) as folder:
+        with scratch(documents.sparkSession) as early:  # chunks go before texts move
+            anchors = stored(_anchors(texts, early), folder)
+        wanted = anchors.select("copy.*", "need", "other").distinct()
+        wanted = wanted.groupBy("id", "th").agg(
+            F.collect_list("at").alias("places"), F.collect_list("need").alias("needs"), F.collect_list("other").alias("keys")
+        )
+        sides = stored(
+            texts.join(stored(wanted, folder), same)
+            .select("text", "places", "needs", "keys")
+            .mapInPandas(_surroundings, "other long, before binary, after binary")
+            .dropDuplicates(["other"]),
+            folder,
+        )
+        marks = stored(
+            anchors.select("id", "th", "mark", "other")
+            .join(sides, "other")
+            .groupBy("id", "th")
+            .agg(*[F.collect_list(c).alias(name) for c, name in (("mark", "marks"), ("before", "before"), ("after", "after"))])
+        )
     return (
-        texts.join(marks, ["id", "th"], "left")
+        texts.join(marks, same, "left")
         .select("doc_id", "text", "marks", "before", "after")
         .mapInPandas(
             _without_repeats,
