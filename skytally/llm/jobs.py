@@ -19,7 +19,7 @@ from skytally.llm.html_text import extract_text
 from skytally.llm.mixing import mix_sources
 from skytally.llm.near_dedup import group_near_duplicates
 from skytally.llm.packing import pack_documents
-from skytally.llm.quality_rules import score_documents, trusted_sample
+from skytally.llm.quality_rules import labelled_good, score_documents
 from skytally.llm.secret_scan import scan_secrets
 from skytally.llm.set_join import join_similar
 from skytally.llm.sharding import shard_documents
@@ -33,7 +33,7 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Judge every document by repetition and by its likeness to text labelled good."""
-    trusted = trusted_sample(_table(spark, folder, "labels"))
+    trusted = labelled_good(_table(spark, folder, "labels"))
     return score_documents(_table(spark, folder, "documents"), trusted)
 
 

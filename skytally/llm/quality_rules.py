@@ -14,12 +14,11 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.rows import bound, whole_text, words_of
+from skytally.llm.rows import bound, stored, whole_text, words_of
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
 BUCKETS = 1 << 15
-MAX_TRUSTED = 50_000
 MIN_LOG_RATIO = -0.1
 
 
@@ -41,12 +40,12 @@ def log_ratios(documents: DataFrame, trusted_ids: DataFrame, buckets: int = BUCK
     """The smoothed log(p / q) of every bucket: ``buckets`` numbers, however large the corpus.
 
     q counts every document. p counts those whose ``doc_id`` is in
-    ``trusted_ids``, a table of at most MAX_TRUSTED ids that is broadcast.
-    Without trusted text all ratios are 0.
+    ``trusted_ids``. Those are stored first, so that Spark knows their size when
+    it chooses the join. Without trusted text all ratios are 0.
     """
-    ids = trusted_ids.select(F.col("doc_id").alias("trusted_id")).distinct()
+    ids = stored(trusted_ids.select(F.col("doc_id").alias("trusted_id")).distinct())
     marked = documents.select("doc_id", whole_text().alias("text")).join(
-        F.broadcast(ids), F.col("doc_id") == F.col("trusted_id"), "left"
+        ids, F.col("doc_id") == F.col("trusted_id"), "left"
     )
     words = bound(
         marked.select("text", F.col("trusted_id").isNotNull().cast("long").alias("trusted")),
@@ -157,7 +156,6 @@ def score_documents(
     )
 
 
-def trusted_sample(labels: DataFrame, max_trusted: int = MAX_TRUSTED) -> DataFrame:
-    """Ids of documents labelled good, at most ``max_trusted``, the same on every run."""
-    good = labels.where((F.col("quality") == 1) & F.col("doc_id").isNotNull()).select("doc_id").distinct()
-    return good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
+def labelled_good(labels: DataFrame) -> DataFrame:
+    """Ids of all documents labelled good."""
+    return labels.where((F.col("quality") == 1) & F.col("doc_id").isNotNull()).select("doc_id").distinct()

@@ -5,7 +5,7 @@ fourth, much looser one finds any long token that mixes digits with small and
 capital letters. On its own it would flag sample keys that everyone copies from
 the same manual, so the corpus decides: the hash of each candidate is counted
 over distinct owners and repositories, and a loose token counts as a credential
-only where few owners have it. The same counts mark the other spans as widely
+only where few owners have it, in few repositories. The same counts mark the other spans as widely
 copied examples or as live-looking.
 """
 
@@ -41,6 +41,7 @@ PATTERNS = (
     Pattern("owned", r"[A-Za-z0-9+/_-]{24,}", 0, 24),
 )
 MAX_OWNERS = 3
+MAX_REPOSITORIES = 20
 
 
 def _hits(kind: int, pattern: Pattern) -> Column:
@@ -86,14 +87,18 @@ def _spans(found: Column) -> Column:
 
 
 def scan_secrets(
-    documents: DataFrame, owner: str = "source", repository: str = "doc_id", max_owners: int = MAX_OWNERS
+    documents: DataFrame,
+    owner: str = "source",
+    repository: str = "doc_id",
+    max_owners: int = MAX_OWNERS,
+    max_repositories: int = MAX_REPOSITORIES,
 ) -> DataFrame:
     """Find credentials in every row of ``documents`` (``doc_id``, ``text`` and the owner columns).
 
     Returns a row for each input row: counts of the three fixed kinds, all
     spans in code points, how many of them hold a secret that more than
-    ``max_owners`` owners share (``n_examples``) and how many do not
-    (``n_live``). A null text counts as empty and has no spans; a null owner or
+    ``max_owners`` owners or ``max_repositories`` repositories share
+    (``n_examples``) and how many do not (``n_live``). A null text counts as empty and has no spans; a null owner or
     repository counts as one more of its kind. Repeated rows each get the same
     spans. Other columns are ignored.
     """
@@ -123,7 +128,9 @@ def scan_secrets(
         .agg(F.count(F.lit(1)).alias("owners"), F.sum("n").alias("repositories"))
     )
     loose = len(PATTERNS) - 1
-    judged = hits.join(spread, "secret").withColumn("live", F.col("owners") <= max_owners)
+    judged = hits.join(spread, "secret").withColumn(
+        "live", (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)
+    )
     span = F.struct("start", "kind", "end")
     per_row = (
         judged.where(F.col("live") | (F.col("kind") != loose))
