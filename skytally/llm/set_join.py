@@ -31,8 +31,10 @@ SHINGLE = 4
 PERCENT = 85
 #: Counters from which the order of shingles by frequency is read. Their number affects speed only.
 COUNTERS = 1 << 18
-#: 64-bit words of a set's parity sketch.
-SKETCH = 4
+#: 64-bit words of a set's parity sketch. Long texts have hundreds of shingles that may differ, which few bits cannot tell.
+SKETCH = 16
+#: 64-bit words of the table that tells which texts are worth moving.
+MARKS = 1 << 18
 
 
 def _content(shingles: np.ndarray) -> bytes | None:
@@ -63,7 +65,7 @@ def _read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _sketch(shingles: np.ndarray) -> np.ndarray:
-    """For each of 256 classes of shingles, whether the set has an odd number of them."""
+    """For each of 1,024 classes of shingles, whether the set has an odd number of them."""
     odd = np.bincount((shingles >> np.uint64(40)).astype(np.int64) % (64 * SKETCH), minlength=64 * SKETCH) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
@@ -100,51 +102,61 @@ def _members(documents: DataFrame, rows: DataFrame, folder: str) -> DataFrame:
                     # Shingles come in the order of their hashes, which a stable sort keeps among equals.
                     order = np.argsort(often[shingles & np.uint64(COUNTERS - 1)], kind="stable")[:most]
                     prefix = shingles[order].view(np.int64)
-                    group = xxhash.xxh3_128_digest(prefix.tobytes() + size.to_bytes(8, "little"))
+                    group = np.uint64(xxhash.xxh3_64_intdigest(prefix.tobytes() + size.to_bytes(8, "little"))).view(np.int64)
                     out.append((_content(shingles), size, group, prefix, _sketch(shingles)))
             yield pd.DataFrame(out, columns=["content", "size", "group", "prefix", "bits"])
 
     found = documents.select("text").mapInPandas(
-        prefixes, "content binary, size long, group binary, prefix array<long>, bits array<long>"
+        prefixes, "content binary, size long, group long, prefix array<long>, bits array<long>"
     )
     named = rows.where("content is not null").groupBy("content").agg(F.min("row").alias("node"))
-    nodes = stored(found.dropDuplicates(["content"]).join(named, "content"), folder)
-    # A group is named by its first node, which is half as wide as the digest.
-    groups = nodes.select(F.col("group").alias("digest"), "node").groupBy("digest").agg(F.min("node").alias("first"))
-    short = nodes.withColumnRenamed("group", "digest").join(groups, "digest").drop("digest")
-    return stored(short.withColumnRenamed("first", "group"), folder)
+    return stored(found.dropDuplicates(["content"]).join(named, "content"), folder)
+
+
+def _marked(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows of ``texts`` whose hash may be among those of ``wanted``, found without moving any text.
+
+    Each wanted hash sets one bit of a table that is as small for any number of
+    texts. A few others share a bit; the join that follows drops these.
+    """
+
+    def bit(hashed: str) -> Column:
+        return F.shiftright(hashed, 18).bitwiseAND(F.lit(63)).cast("int")
+
+    word = F.col("hash").bitwiseAND(F.lit(MARKS - 1)).alias("word")
+    places = wanted.select(word, bit("hash").alias("bit")).distinct()
+    marks = places.groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("marks"))
+    near = texts.join(F.broadcast(marks), F.col("text_hash").bitwiseAND(F.lit(MARKS - 1)) == F.col("word"))
+    return near.where(F.getbit("marks", bit("text_hash")) == 1).select(texts.columns)
 
 
 def _confirmed(pairs: DataFrame, documents: DataFrame, rows: DataFrame, folder: str) -> DataFrame:
     """Those ``pairs`` of nodes (``a``, ``b``) whose full sets overlap enough.
 
-    Many nodes share one partner ``b``, so only the sets of partners are stored.
-    Each goes to the texts that are compared with it, and no set of ``a`` moves.
+    Many nodes share one partner ``b``. Its text goes to those that are compared
+    with it, and texts that are in no pair stay where they are.
     """
     names = rows.select(F.col("row").alias("node"), F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))
     texts = documents.select("doc_id", "text_hash", "text")
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
-        for batch in batches:
-            sets = [shingle_hashes(text, hashes, SHINGLE).tobytes() for text in batch["text"]]
-            yield pd.DataFrame({"b": batch["node"], "partner": sets})
-
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
+        hashes, last, b = WordHashes(), None, None
         for batch in batches:
             enough = []
             for text, partner in zip(batch["text"], batch["partner"]):
-                a, b = shingle_hashes(text, hashes, SHINGLE), np.frombuffer(partner, dtype=np.uint64)
+                # Pairs come in the order of their partners.
+                if partner != last:
+                    last, b = partner, shingle_hashes(partner, hashes, SHINGLE)
+                a = shingle_hashes(text, hashes, SHINGLE)
                 both = len(np.intersect1d(a, b, assume_unique=True))
                 enough.append((100 + PERCENT) * both >= PERCENT * (len(a) + len(b)))
             yield batch.loc[enough, ["a", "b"]]
 
     wanted = stored(names.join(pairs.select(F.col("b").alias("node")).distinct(), "node"), folder)
-    partners = stored(texts.join(wanted, same).select("node", "text").mapInPandas(read, "b long, partner binary"), folder)
+    partners = _marked(texts, wanted).join(wanted, same).select(F.col("node").alias("b"), F.col("text").alias("partner"))
     wanted = stored(names.join(pairs.withColumnRenamed("a", "node"), "node").withColumnRenamed("node", "a"), folder)
-    met = texts.join(wanted, same).select("a", "b", "text").join(partners, "b").select("a", "b", "text", "partner")
+    met = _marked(texts, wanted).join(wanted, same).select("a", "b", "text").join(partners, "b").select("a", "b", "text", "partner")
     # A row that the table repeats is compared more than once.
     return stored(met.mapInPandas(compare, "a long, b long").distinct(), folder)
 
@@ -156,8 +168,10 @@ def _side(df: DataFrame, end: str) -> DataFrame:
 
 def _postings(nodes: DataFrame, folder: str) -> DataFrame:
     """The place ``at`` of every prefix shingle in each group that has it, where two nodes or more share it."""
-    members = nodes.groupBy("group").agg(F.count(F.lit(1)).alias("members"))
-    groups = nodes.where(F.col("node") == F.col("group")).join(members, "group").select("group", "members", "size", "prefix")
+    several = nodes.groupBy("group").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("members")).where("members > 1")
+    # Few groups have several members, so that the prefixes of all mostly stay where they are.
+    groups = nodes.join(stored(several, folder), "group", "left").where("first is null or node = first")
+    groups = groups.select("group", F.coalesce("members", F.lit(1)).alias("members"), "size", "prefix")
     shared = groups.select("members", F.explode("prefix").alias("shingle")).groupBy("shingle").agg(F.sum("members").alias("met"))
     shared = stored(shared.where("met > 1"), folder)
     posts = groups.select("group", F.col("size").cast("int").alias("size"), F.posexplode("prefix").alias("at", "shingle"))

@@ -5,7 +5,7 @@ from collections import Counter
 
 import numpy as np
 
-from skytally.llm.set_join import join_similar
+from skytally.llm.set_join import _marked, join_similar
 
 GAP = re.compile(r"[\x20\x09-\x0D]+")
 
@@ -45,3 +45,11 @@ def test_components_equal_all_pairs(spark, odd_documents, odd_rows, no_documents
     want = Counter((r[0], len(s), least[g] if least[g] < 1 << 60 else None) for r, s, g in zip(rows, sets, group))
     assert Counter((r["doc_id"], r["n_shingles"], r["component_id"]) for r in got) == want
     assert join_similar(no_documents).count() == 0
+
+
+def test_only_texts_of_candidate_pairs_are_moved(spark):
+    texts = spark.range(20_000).selectExpr("id as doc_id", "xxhash64(id) as text_hash", "'some text' as text")
+    wanted = texts.where("doc_id % 100 = 0").selectExpr("doc_id as id", "text_hash as hash")
+    near = {row["doc_id"] for row in _marked(texts, wanted).collect()}
+    assert near >= set(range(0, 20_000, 100))
+    assert len(near) < 220
