@@ -144,3 +144,15 @@ def test_jobs_write_their_files(spark, odd, workdir):
 
 def test_density_grid(spark, odd):
     rows_equal(P.airspace_density_grid(spark, odd).collect(), duck(odd, P.AIRSPACE_DENSITY_GRID_SQL))
+
+
+def test_density_grid_moves_no_positions(spark):
+    text = ["OP_UNIQUE_CARRIER", "ORIGIN", "DEST", "TAIL_NUM", "ORIGIN_CITY_NAME", "DEST_CITY_NAME", "ORIGIN_STATE_NM", "DEST_STATE_NM"]
+    places = [f"{value}D AS {end}_{name}" for end in ("ORIGIN", "DEST") for name, value in (("LATITUDE", 40.5), ("LONGITUDE", -100.3))]
+    clocks = [f"TIMESTAMP_NTZ '2019-04-10 {clock}:00' AS WHEELS_{end}_UTC_DATETIME" for end, clock in (("OFF", "17:50"), ("ON", "18:10"))]
+    numbers = ["1 AS OP_CARRIER_FL_NUM", "1750 AS CRS_DEP_TIME", "0D AS DISTANCE", "DATE '2019-04-10' AS FL_DATE"]
+    grid = TR.density_grid(spark.range(2).selectExpr(*[f"'x' AS {name}" for name in text], *places, *clocks, *numbers))
+    takeoff = TR.python_minute(dt.datetime(2019, 4, 10, 17, 50))
+    assert [tuple(row) for row in grid.collect()] == [(40, -101, 42, 2, 2, takeoff)]
+    exchanges = [line for line in grid._jdf.queryExecution().toString().splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and not any("minute#" in line for line in exchanges)
