@@ -93,6 +93,17 @@ def test_encounters_equal_all_pairs(spark, odd):
     rows_equal(close_encounters(flights).collect(), want, digits=3)
 
 
+def test_encounters_move_pieces_not_positions(spark, odd):
+    # Made-up speeds: a third of the flights cross half the globe in their few minutes.
+    day = prepared(spark, odd).where("FL_DATE = '2019-04-10'")
+    fast = day.withColumn("DEST_LATITUDE", F.when(F.col("WHEELS_OFF") % 3 == 0, -F.col("ORIGIN_LATITUDE")).otherwise(F.col("DEST_LATITUDE")))
+    flights = day.union(fast)
+    found = close_encounters(flights)
+    rows_equal(found.collect(), _encounters(flights), digits=3)
+    joins = [line for line in found._jdf.queryExecution().toString().splitlines() if "Join" in line and "flight_b" in line]
+    assert joins and not any("minute" in line for line in joins)
+
+
 @pytest.mark.parametrize("folder", ["odd", "tiny"])
 def test_aircraft_in_the_air(spark, request, folder):
     path = request.getfixturevalue(folder)
