@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm.rows import bound, stored, whole_text, words_of
+from skytally.operators.joins import sized_broadcast
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
@@ -36,22 +37,24 @@ def _ngram_buckets(rows: DataFrame, buckets: int, *keep: str) -> DataFrame:
     )
 
 
+def _with_trust(documents: DataFrame, trusted_ids: DataFrame) -> DataFrame:
+    """The ``text`` of every document and whether it is ``trusted``, 1 or 0.
+
+    Ids are far smaller than texts, so up to two million of them go to the texts,
+    which then stay where they are.
+    """
+    ids = sized_broadcast(stored(trusted_ids.select(F.col("doc_id").alias("trusted_id")).distinct()))
+    marked = documents.select("doc_id", whole_text().alias("text")).join(ids, F.col("doc_id") == F.col("trusted_id"), "left")
+    return marked.select("text", F.col("trusted_id").isNotNull().cast("long").alias("trusted"))
+
+
 def log_ratios(documents: DataFrame, trusted_ids: DataFrame, buckets: int = BUCKETS) -> list[float]:
     """The smoothed log(p / q) of every bucket: ``buckets`` numbers, however large the corpus.
 
     q counts every document. p counts those whose ``doc_id`` is in
-    ``trusted_ids``. Those are stored first, so that Spark knows their size when
-    it chooses the join. Without trusted text all ratios are 0.
+    ``trusted_ids``. Without trusted text all ratios are 0.
     """
-    ids = stored(trusted_ids.select(F.col("doc_id").alias("trusted_id")).distinct())
-    marked = documents.select("doc_id", whole_text().alias("text")).join(
-        ids, F.col("doc_id") == F.col("trusted_id"), "left"
-    )
-    words = bound(
-        marked.select("text", F.col("trusted_id").isNotNull().cast("long").alias("trusted")),
-        "words",
-        words_of(F.col("text")),
-    )
+    words = bound(_with_trust(documents, trusted_ids), "words", words_of(F.col("text")))
     grams = _ngram_buckets(words, buckets, "trusted").select(
         "trusted", F.explode(F.array("single", "pair")).alias("bucket")
     )
