@@ -68,27 +68,33 @@ def late_aircraft_sources(prepared: DataFrame) -> DataFrame:
     day = Window.partitionBy("TAIL_NUM", "day")
     flights = (
         prepared.where(F.col("TAIL_NUM").isNotNull() & F.col(takeoff).isNotNull())
-        .distinct()
         .withColumn("day", F.to_date(takeoff))
+        # Repeats share their aircraft's day, so whole flights move once for all that follows.
+        .repartition("TAIL_NUM", "day")
+        .distinct()
         .select(
             "TAIL_NUM", "day", "LATE_AIRCRAFT_DELAY", late.alias("late"),
             F.struct("day", F.row_number().over(day.orderBy(*order)).alias("leg"), "ORIGIN").alias("flight"),
         )
     )
     punctual = F.when(~F.col("late"), F.col("flight"))
-    before = Window.partitionBy("TAIL_NUM").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        flights.groupBy("TAIL_NUM", "day")
-        .agg(F.max(punctual).alias("last"))
-        .select("TAIL_NUM", "day", F.last("last", ignorenulls=True).over(before).alias("carried"))
-    )
     same_day = F.last(punctual, ignorenulls=True).over(day.orderBy("flight.leg").rowsBetween(Window.unboundedPreceding, -1))
+    # Few small rows for each day: its late flights by source, and its last punctual flight.
+    days = (
+        flights.withColumn("same_day", F.when(F.col("late"), same_day))
+        .groupBy("TAIL_NUM", "day", "same_day")
+        .agg(
+            F.count_if("late").alias("late_flights"),
+            F.sum(F.when(F.col("late"), F.col("LATE_AIRCRAFT_DELAY"))).alias("minutes"),
+            F.max(punctual).alias("last"),
+        )
+    )
+    before = Window.partitionBy("TAIL_NUM").orderBy(F.unix_date("day")).rangeBetween(Window.unboundedPreceding, -1)
     return (
-        flights.withColumn("same_day", same_day)
-        .where("late")
-        .join(carried, ["TAIL_NUM", "day"])
+        days.withColumn("carried", F.max("last").over(before))
+        .where("late_flights > 0")
         .groupBy("TAIL_NUM", F.coalesce("same_day", "carried").alias("source"))
-        .agg(F.count(F.lit(1)).alias("late_flights"), F.sum("LATE_AIRCRAFT_DELAY").alias("minutes"))
+        .agg(F.sum("late_flights").alias("late_flights"), F.sum("minutes").alias("minutes"))
         .groupBy(F.col("source.ORIGIN").alias("source_airport"))
         .agg(
             F.count("source").alias("source_flights"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.clocks import epoch_minute, local_instant, to_utc
 from skytally.operators import prepare as PR
-from skytally.operators.aircraft import active_fleet, store_fleet_summaries
+from skytally.operators.aircraft import active_fleet, late_aircraft_sources, store_fleet_summaries
 from skytally.plans import prepare as P
 from skytally.sources import feed as FD
 from skytally.sources.tables import read_airports, read_feed_lines, read_flights
@@ -207,3 +207,12 @@ def test_active_fleet_from_daily_summaries(spark, odd, workdir):
     off = [abs(got[k] - n) for k, n in exact.items()]
     assert sum(o > max(1, 0.05 * n) for o, n in zip(off, exact.values())) <= len(off) / 100
     assert all(o <= max(2, 0.1 * n) for o, n in zip(off, exact.values()))
+
+
+def test_late_aircraft_sources_move_whole_flights_once(spark, tiny):
+    flights = P.prepared(spark, tiny)
+
+    def scans(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("Relation [")
+
+    assert scans(late_aircraft_sources(flights)) == scans(flights)
