@@ -156,3 +156,12 @@ def test_density_grid_moves_no_positions(spark):
     assert [tuple(row) for row in grid.collect()] == [(40, -101, 42, 2, 2, takeoff)]
     exchanges = [line for line in grid._jdf.queryExecution().toString().splitlines() if "Exchange hashpartitioning" in line]
     assert exchanges and not any("minute#" in line for line in exchanges)
+
+
+def test_frames_do_not_pass_through_the_driver(spark):
+    rows = [(5, 2, 1.0, 2.0), (5, 1, 3.0, None), (7, 1, 0.0, 0.0), (9, 1, 0.0, 0.0)]
+    positions = spark.createDataFrame(rows, "minute long, flight_id long, longitude double, latitude double")
+    frames = TR.minute_frames(positions, 5, 7)
+    found = [(r["minute"], [tuple(p) for p in r["positions"]]) for r in frames.collect()]
+    assert found == [(5, [(1, 3.0, None), (2, 1.0, 2.0)]), (6, []), (7, [(1, 0.0, 0.0)])]
+    assert "Broadcast" not in frames._jdf.queryExecution().executedPlan().toString()
