@@ -31,7 +31,7 @@ SHINGLE = 4
 PERCENT = 85
 #: Counters from which the order of shingles by frequency is read. Their number affects speed only.
 COUNTERS = 1 << 18
-#: 64-bit words of a set's parity sketch. Long texts have hundreds of shingles that may differ, which few bits cannot tell.
+#: 64-bit words of the parity sketch of sets up to 1,024 shingles. Larger sets have longer sketches.
 SKETCH = 16
 #: 64-bit words of the table that tells which texts are worth moving.
 MARKS = 1 << 18
@@ -45,16 +45,20 @@ def _read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """One row for each text and, at the end, one for each counter that the task used."""
     hashes, often = WordHashes(), np.zeros(COUNTERS, dtype=np.int64)
     for batch in batches:
-        sets = [shingle_hashes(text, hashes, SHINGLE) for text in batch["text"]]
-        if sets:
-            often += np.bincount(np.concatenate(sets).astype(np.int64) & (COUNTERS - 1), minlength=COUNTERS)
+        sizes, contents = [], []
+        # The shingles of one text at a time, as those of a whole batch take more memory than its texts.
+        for text in batch["text"]:
+            shingles = shingle_hashes(text, hashes, SHINGLE)
+            np.add.at(often, (shingles & np.uint64(COUNTERS - 1)).astype(np.int64), 1)
+            sizes.append(len(shingles))
+            contents.append(_content(shingles))
         yield pd.DataFrame(
             {
                 "doc_id": batch["doc_id"].astype("Int64"),
                 "text_hash": batch["text_hash"],
-                "n_shingles": [len(s) for s in sets],
-                "content": [_content(s) for s in sets],
-                "counter": pd.array([None] * len(sets), dtype="Int64"),
+                "n_shingles": sizes,
+                "content": contents,
+                "counter": pd.array([None] * len(sizes), dtype="Int64"),
             }
         )
     used = np.flatnonzero(often)
@@ -65,8 +69,16 @@ def _read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _sketch(shingles: np.ndarray) -> np.ndarray:
-    """For each of 1,024 classes of shingles, whether the set has an odd number of them."""
-    odd = np.bincount((shingles >> np.uint64(40)).astype(np.int64) % (64 * SKETCH), minlength=64 * SKETCH) & 1
+    """For each class of shingles, whether the set has an odd number of them.
+
+    There are 1,024 classes, doubled until they are as many as the shingles. In
+    fewer classes, the many differences of two long texts would cancel out.
+    """
+    classes = 64 * SKETCH
+    while classes < len(shingles):
+        classes *= 2
+    # Numbered by the upper bits, as a hash's place in the order of shingles depends on its lower ones.
+    odd = np.bincount((shingles >> np.uint64(32)).astype(np.int64) % classes, minlength=classes) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -76,12 +88,27 @@ def _enough(overlap: Column) -> Column:
 
 
 def _may_link() -> Column:
-    """Whether the sketches ``bits_a`` and ``bits_b`` of two sets leave room for enough overlap.
+    """Whether the sizes and sketches (``bits_a``, ``bits_b``) of two sets leave room for enough overlap.
 
     Every class whose parity differs holds a shingle that only one set has.
+    Sketches of sets that are close enough in size are equally long, or one is
+    twice as long; its halves are then laid over each other, which gives the
+    sketch in half as many classes.
     """
-    differ = sum(F.bit_count(F.col("bits_a")[i].bitwiseXOR(F.col("bits_b")[i])) for i in range(SKETCH))
-    return _enough((F.col("size_a") + F.col("size_b") - differ) / 2)
+    a, b = F.col("bits_a"), F.col("bits_b")
+    words = F.least(F.size(a), F.size(b))
+
+    def differing(x: Column, y: Column) -> Column:
+        return F.bit_count(x.bitwiseXOR(y))
+
+    def folded(bits: Column) -> Column:
+        halves = F.slice(bits, 1, words), F.slice(bits, words + 1, words)
+        return F.when(F.size(bits) > words, F.zip_with(*halves, lambda x, y: x.bitwiseXOR(y))).otherwise(bits)
+
+    short = sum(differing(a[i], b[i]) for i in range(SKETCH))
+    long = F.aggregate(F.zip_with(folded(a), folded(b), differing), F.lit(0), lambda total, n: total + n)
+    differ = F.when(F.greatest(F.size(a), F.size(b)) == SKETCH, short).otherwise(long)
+    return _enough(F.least("size_a", "size_b")) & _enough((F.col("size_a") + F.col("size_b") - differ) / 2)
 
 
 def _members(documents: DataFrame, rows: DataFrame, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections import Counter
 
 import numpy as np
 
-from skytally.llm.set_join import _marked, join_similar
+from skytally.llm.set_join import _marked, _may_link, _sketch, join_similar
 
 GAP = re.compile(r"[\x20\x09-\x0D]+")
 
@@ -53,3 +53,16 @@ def test_only_texts_of_candidate_pairs_are_moved(spark):
     near = {row["doc_id"] for row in _marked(texts, wanted).collect()}
     assert near >= set(range(0, 20_000, 100))
     assert len(near) < 220
+
+
+def test_sketches_tell_long_texts_apart(spark):
+    rng, rows = np.random.default_rng(5), []
+    for size in (40, 1000, 1100, 4000, 4200, 30_000):
+        a = rng.integers(0, 1 << 63, size, dtype=np.uint64)
+        # 91.9 % of each of two equal sets in common make 85 % of their union.
+        close, other = a.copy(), rng.integers(0, 1 << 63, size, dtype=np.uint64)
+        close[: int(0.08 * size)] = other[: int(0.08 * size)]
+        for b, linked in ((close, True), (a[: -(-85 * size // 100)], True), (other, False), (a[: size // 2], False)):
+            rows.append((linked, len(a), len(b), _sketch(a).tolist(), _sketch(b).tolist()))
+    pairs = spark.createDataFrame(rows, "linked boolean, size_a long, size_b long, bits_a array<long>, bits_b array<long>")
+    assert [r["may"] for r in pairs.select(_may_link().alias("may")).collect()] == [r[0] for r in rows]
